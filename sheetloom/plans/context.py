@@ -53,6 +53,10 @@ class Workbooks:
                 scan = scan.persist(StorageLevel.MEMORY_AND_DISK)
         self.scan = scan
 
+    def close(self) -> None:
+        """Release the persisted scan."""
+        self.scan.unpersist()
+
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, cache: bool = True) -> "Workbooks":
         drops = read_table(spark, tables_dir, "workbook_drops")
