@@ -163,3 +163,27 @@ def approx_quantiles(rows: DataFrame, group: str, value: str, accuracy: int = 10
         .agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
         .select(group, "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"), F.col("q")[2].alias("p99"))
     )
+
+
+# Reference SQL (DuckDB dialect) over the target tables, stating what the
+# jobs above return; the tests compare the jobs with it.
+
+TARGET_DUPLICATES_SQL = """
+SELECT 'discount' AS target, (SELECT count(*) FROM discount) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM discount)) AS n_distinct,
+       (SELECT count(*) FROM discount) - (SELECT count(*) FROM (SELECT DISTINCT * FROM discount)) AS n_repeated
+UNION ALL
+SELECT 'pro_list', (SELECT count(*) FROM pro_list),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM pro_list)),
+       (SELECT count(*) FROM pro_list) - (SELECT count(*) FROM (SELECT DISTINCT * FROM pro_list))
+UNION ALL
+SELECT 'highage', (SELECT count(*) FROM highage),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM highage)),
+       (SELECT count(*) FROM highage) - (SELECT count(*) FROM (SELECT DISTINCT * FROM highage))
+"""
+
+DISCOUNT_DISTINCT_ROWS_SQL = """
+SELECT prod_code, term, disc_rate, prem_from, prem_to, count(*) AS n_copies
+FROM discount
+GROUP BY ALL
+"""

@@ -28,29 +28,27 @@ def data_rows(grid: DataFrame, spec: LoadSpec) -> DataFrame:
     return grid.filter((F.col("sheet") == F.lit(spec.sheet)) & (F.col("row_idx") > F.lit(spec.header_row)))
 
 
-def spec_range(grid: DataFrame, spec: LoadSpec) -> DataFrame:
+def spec_range(ranges: DataFrame, spec: LoadSpec) -> DataFrame:
     """Data rows of one spec whose sheet is wide enough for the range.
 
-    Columns: ``drop_id``, ``row_idx``, ``cells`` (the whole row), ``v0`` ...
-    ``v{w-1}`` (the range's cells, null when absent), ``bad_col`` (sheet
-    column of the leftmost integer cell that does not convert, else null).
+    Taken from :func:`all_ranges`.  Columns: ``drop_id``, ``row_idx``,
+    ``v0`` ... ``v{w-1}`` (the range's cells, null when absent),
+    ``bad_col`` (sheet column of the leftmost integer cell that does not
+    convert, else null) and ``bad_text`` (that cell's text).
     """
-    rows = data_rows(grid, spec).filter(F.col("n_cols") > F.lit(spec.max_col))
-    vals = [C.cell_at("cells", p).alias(f"v{k}") for k, p in enumerate(spec.usecols)]
-    bad = None
-    for k in sorted(spec.int_cols, key=spec.sheet_col):
-        cond = C.int_value(C.cell_at("cells", spec.sheet_col(k))).isNull()
-        bad = F.when(cond, F.lit(spec.sheet_col(k))) if bad is None else bad.when(cond, F.lit(spec.sheet_col(k)))
-    bad_col = bad if bad is not None else F.lit(None).cast("int")
-    return rows.select("drop_id", "row_idx", "cells", *vals, bad_col.cast("int").alias("bad_col"))
+    rows = ranges.filter((F.col("spec.spec_id") == F.lit(spec.spec_id)) & F.col("in_bounds"))
+    vals = [F.get(F.col("vals"), k).alias(f"v{k}") for k in range(spec.width)]
+    return rows.select("drop_id", "row_idx", *vals, "bad_col", "bad_text")
 
 
 def all_ranges(grid: DataFrame, specs: list[LoadSpec]) -> DataFrame:
     """Data rows of every spec's range, one pass over the grid.
 
-    Columns: ``drop_id``, ``spec`` (struct), ``row_idx``, ``cells``, ``vals``
-    (range cells in order), ``in_bounds`` (the sheet is wide enough for the
-    range), ``bad_col`` (as in :func:`spec_range`).
+    Columns: ``drop_id``, ``spec`` (struct), ``row_idx``, ``vals`` (range
+    cells in order), ``in_bounds`` (the sheet is wide enough for the range),
+    ``bad_col`` (sheet column of the leftmost integer cell that does not
+    convert, else null) and ``bad_text`` (that cell's text).  Only the range
+    cells are kept, so this is much narrower than the grid.
     """
     sheets = sorted({s.sheet for s in specs})
     matching = F.filter(specs_array(specs), lambda s: s["sheet"] == F.col("sheet"))
@@ -61,18 +59,30 @@ def all_ranges(grid: DataFrame, specs: list[LoadSpec]) -> DataFrame:
     )
     usecols = F.col("spec.usecols")
     vals = F.transform(usecols, lambda p: F.get(F.col("cells"), p))
-    bad_cols = F.transform(
-        F.col("spec.int_cols"),
-        lambda k: F.when(C.int_value(F.get(F.col("cells"), F.get(usecols, k))).isNull(), F.get(usecols, k)),
-    )
-    return rows.select(
+    with_vals = rows.select(
         "drop_id",
         "spec",
         "row_idx",
-        "cells",
         vals.alias("vals"),
         (F.col("n_cols") > F.array_max(usecols)).alias("in_bounds"),
-        F.array_min(bad_cols).alias("bad_col"),
+    )
+    # Leftmost bad integer position: int_cols in sheet-column order.
+    bad_k = F.array_min(
+        F.transform(
+            F.col("spec.int_cols"),
+            lambda k: F.when(
+                C.int_value(F.get(F.col("vals"), k)).isNull(), F.struct(F.get(usecols, k).alias("col"), k.alias("k"))
+            ),
+        )
+    )
+    return with_vals.withColumn("_bad", bad_k).select(
+        "drop_id",
+        "spec",
+        "row_idx",
+        "vals",
+        "in_bounds",
+        F.col("_bad.col").cast("int").alias("bad_col"),
+        F.get(F.col("vals"), F.col("_bad.k"))["text"].alias("bad_text"),
     )
 
 

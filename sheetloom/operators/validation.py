@@ -20,7 +20,7 @@ from sheetloom.operators.specs import LoadSpec
 BAD_ROW = "bad_row"
 
 
-def readable_ranges(ranges: DataFrame, files: DataFrame, specs: list[LoadSpec]) -> DataFrame:
+def readable_ranges(ranges: DataFrame) -> DataFrame:
     """Range rows of files without a structural error for their spec.
 
     Apart from wide-enough sheets (``in_bounds``), a grid row can only exist
@@ -32,23 +32,23 @@ def readable_ranges(ranges: DataFrame, files: DataFrame, specs: list[LoadSpec])
 
 def bad_rows(ranges: DataFrame) -> DataFrame:
     """One row per bad range row: its leftmost bad sheet column and text."""
-    bad = readable_ranges(ranges, None, []).filter(F.col("bad_col").isNotNull())
+    bad = readable_ranges(ranges).filter(F.col("bad_col").isNotNull())
     return bad.select(
         "drop_id",
         F.col("spec.sheet").alias("sheet"),
         "row_idx",
         F.col("bad_col").alias("col_idx"),
-        C.cell_at("cells", F.col("bad_col"))["text"].alias("raw_value"),
+        F.col("bad_text").alias("raw_value"),
     )
 
 
 def int_cells(ranges: DataFrame) -> DataFrame:
     """Every integer-position cell of readable ranges with its converted value."""
-    rows = readable_ranges(ranges, None, []).select(
-        "drop_id", "spec", "row_idx", "cells", F.explode("spec.int_cols").alias("k")
+    rows = readable_ranges(ranges).select(
+        "drop_id", "spec", "row_idx", "vals", F.explode("spec.int_cols").alias("k")
     )
     col_idx = F.get(F.col("spec.usecols"), F.col("k"))
-    cell = C.cell_at("cells", col_idx)
+    cell = F.get(F.col("vals"), F.col("k"))
     return rows.select(
         "drop_id",
         F.col("spec.sheet").alias("sheet"),
@@ -62,7 +62,7 @@ def int_cells(ranges: DataFrame) -> DataFrame:
 def range_counts(ranges: DataFrame) -> DataFrame:
     """Data and bad row counts per drop and spec (readable ranges only)."""
     return (
-        readable_ranges(ranges, None, [])
+        readable_ranges(ranges)
         .groupBy("drop_id", F.col("spec.spec_id").alias("spec_id"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

@@ -171,3 +171,59 @@ def header_drift(labels: DataFrame, drops: DataFrame) -> DataFrame:
     return merged.filter(~F.col("old_label").eqNullSafe(F.col("new_label"))).select(
         "drop_id", "sheet", "col_idx", "old_label", "new_label"
     )
+
+
+# Reference SQL (DuckDB dialect) over the drop table, stating what the jobs
+# above return; the tests compare the jobs with it.
+
+LATEST_DROP_PER_PATH_SQL = """
+SELECT path,
+       arg_max(drop_id, (modified, received_at, drop_id)) AS latest_drop_id,
+       CAST(max(modified) AS TIMESTAMP) AS latest_modified,
+       count(*) AS n_drops,
+       count(DISTINCT content) AS n_versions
+FROM workbook_drops
+GROUP BY path
+"""
+
+LATE_DROPS_SQL = """
+SELECT drop_id, path, newer_drop_id, lag_seconds FROM (
+  SELECT d.drop_id, d.path,
+         (SELECT e.drop_id FROM workbook_drops e
+          WHERE e.path = d.path AND e.modified > d.modified AND e.received_at < d.received_at
+          ORDER BY e.modified DESC, e.drop_id ASC LIMIT 1) AS newer_drop_id,
+         CAST(floor((epoch_us(d.received_at) - epoch_us(d.modified)) / 1000000.0) AS BIGINT) AS lag_seconds
+  FROM workbook_drops d)
+WHERE newer_drop_id IS NOT NULL
+"""
+
+RESEND_GROUPS_SQL = """
+SELECT arg_min(drop_id, (received_at, drop_id)) AS first_drop_id,
+       count(*) AS n_drops,
+       count(DISTINCT path) AS n_paths,
+       min(length) AS length
+FROM workbook_drops
+GROUP BY content
+HAVING count(*) >= 2
+"""
+
+CURRENT_VERSIONS_SQL = """
+SELECT path,
+       arg_max(drop_id, (modified, received_at, drop_id)) AS drop_id,
+       CAST(max(modified) AS TIMESTAMP) AS modified
+FROM workbook_drops
+GROUP BY path
+"""
+
+DROPS_PER_DAY_SQL = """
+WITH late AS (
+  SELECT d.drop_id FROM workbook_drops d
+  WHERE EXISTS (SELECT 1 FROM workbook_drops e
+                WHERE e.path = d.path AND e.modified > d.modified AND e.received_at < d.received_at))
+SELECT CAST(CAST(received_at AS TIMESTAMP) AS DATE) AS day,
+       count(*) AS n_drops,
+       sum(length) AS n_bytes,
+       count(*) FILTER (WHERE drop_id IN (SELECT drop_id FROM late)) AS n_late
+FROM workbook_drops
+GROUP BY 1
+"""

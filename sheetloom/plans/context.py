@@ -52,10 +52,13 @@ class Workbooks:
             if cache:
                 scan = scan.persist(StorageLevel.MEMORY_AND_DISK)
         self.scan = scan
+        self.cache = cache
 
     def close(self) -> None:
-        """Release the persisted scan."""
+        """Release the persisted scan and ranges."""
         self.scan.unpersist()
+        if "ranges" in self.__dict__:
+            self.ranges.unpersist()
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, cache: bool = True) -> "Workbooks":
@@ -89,7 +92,10 @@ class Workbooks:
 
     @cached_property
     def ranges(self) -> DataFrame:
-        return R.all_ranges(self.grid, self.specs)
+        """Range rows of every spec, persisted when the scan is: the loads
+        and reports derive several views from them."""
+        ranges = R.all_ranges(self.grid, self.specs)
+        return ranges.persist(StorageLevel.MEMORY_AND_DISK) if self.cache else ranges
 
     @cached_property
     def status(self) -> DataFrame:
@@ -107,7 +113,7 @@ class Workbooks:
         invalid drops is an anti-join against the (small) set of drops with a
         bad row, which adaptive execution broadcasts when it is small enough.
         """
-        rows = R.spec_range(self.grid, spec)
+        rows = R.spec_range(self.ranges, spec)
         if not valid_only:
             return rows
         if not spec.int_cols:

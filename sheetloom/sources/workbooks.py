@@ -91,6 +91,7 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 _ROWS_PER_BATCH = 8192
+_BLANK_CELL = (xlsx.BLANK, None, None)
 
 
 class CorruptWorkbookError(RuntimeError):
@@ -124,11 +125,11 @@ class _BatchBuilder:
         self.sheets.append(None)
         if cells:
             width = max(cells) + 1
-            for col in range(width):
-                kind, text, raw = cells.get(col, (xlsx.BLANK, None, None))
-                self.kinds.append(kind)
-                self.texts.append(text)
-                self.raws.append(raw)
+            get = cells.get
+            kinds, texts, raws = zip(*[get(col, _BLANK_CELL) for col in range(width)])
+            self.kinds.extend(kinds)
+            self.texts.extend(texts)
+            self.raws.extend(raws)
         self.cell_offsets.append(len(self.kinds))
         if formulas:
             for col, text in sorted(formulas):

@@ -249,12 +249,28 @@ def _inline_text(body: str) -> str:
     return "".join(_xml_text(m) or "" for m in _T.findall(body))
 
 
+# The common shape of a cell element (attributes r, s, t in that order, an
+# optional plain formula and an optional value), matched in one step.
+_FAST_CELL = re.compile(
+    r'<c(?: r="([A-Z]{1,3})([0-9]+)")?(?: s="([0-9]+)")?(?: t="([a-zA-Z]+)")?'
+    r"(?:/>|>(?:<f>([^<]*)</f>)?(?:<v>([^<]*)</v>)?</c>)"
+)
+_SCAN = re.compile(
+    _FAST_CELL.pattern
+    + r"|<(?:\w+:)?row\b([^>]*?)/?>"
+    + r"|<(?:\w+:)?c\b([^>]*?)(?:/>|>(.*?)</(?:\w+:)?c>)",
+    re.S,
+)
+
+
 def parse_sheet(data: bytes, shared: list[str], date_styles: set[int], date1904: bool) -> SheetData:
     """Decode the cells of a worksheet part.
 
     The worksheet body is scanned with one regular expression over its
     ``sheetData`` element, which is several times faster in CPython than an
-    element-by-element XML parse; entities and CDATA are resolved as XML does.
+    element-by-element XML parse.  Cells of the common shape are taken apart
+    by the scan itself; any other cell element is parsed attribute by
+    attribute.  Entities and CDATA are resolved as XML does.
     """
     out = SheetData()
     text = data.decode("utf-8-sig")
@@ -262,25 +278,36 @@ def parse_sheet(data: bytes, shared: list[str], date_styles: set[int], date1904:
     if m is None or not m.group(1):
         return out
     rows = out.rows
+    formulas = out.formulas
+    letters_to_col: dict[str, int] = {}
     row_idx = -1
     col_idx = -1
-    for item in _ROW_OR_CELL.finditer(m.group(1)):
-        row_attrs, cell_attrs, body = item.groups()
+    for item in _SCAN.finditer(m.group(1)):
+        letters, digits, style, t, f_text, v, row_attrs, cell_attrs, body = item.groups()
         if row_attrs is not None:
             r = _attrs(row_attrs).get("r")
             row_idx = int(r) - 1 if r and r.isdigit() else row_idx + 1
             col_idx = -1
             continue
-        attrs = _attrs(cell_attrs)
-        ref = attrs.get("r")
-        cm = _CELL_REF.match(ref) if ref else None
-        if cm:
-            col_idx = column_index(cm.group(1))
-            cell_row = int(cm.group(2)) - 1
+        if cell_attrs is not None:
+            attrs = _attrs(cell_attrs)
+            ref = attrs.get("r")
+            cm = _CELL_REF.match(ref) if ref else None
+            letters, digits = (cm.group(1).upper(), cm.group(2)) if cm else (None, None)
+            style, t = attrs.get("s"), attrs.get("t")
+            f_text = v = None
+            fast = False
+        else:
+            fast = True
+        if letters:
+            col_idx = letters_to_col.get(letters)
+            if col_idx is None:
+                col_idx = letters_to_col[letters] = column_index(letters)
+            cell_row = int(digits) - 1
         else:
             col_idx += 1
             cell_row = row_idx
-        t = attrs.get("t") or "n"
+        t = t or "n"
         raw = None
         if t == "inlineStr":
             im = _IS.search(body) if body else None
@@ -288,16 +315,34 @@ def parse_sheet(data: bytes, shared: list[str], date_styles: set[int], date1904:
                 continue
             kind, value = STRING, _inline_text(im.group(1) or "")
         else:
-            vm = _V.search(body) if body else None
-            v = _xml_text(vm.group(1)) if vm else None
-            if v is None or (v == "" and t != "str"):
+            if fast:
+                has_formula = f_text is not None
+                if v is not None and "&" in v:
+                    v = html.unescape(v)
+                if f_text is not None and "&" in f_text:
+                    f_text = html.unescape(f_text)
+            else:
+                vm = _V.search(body) if body else None
+                v = _xml_text(vm.group(1)) if vm else None
                 fm = _F.search(body) if body else None
-                if fm is not None:
-                    formula = _xml_text(fm.group(1)) or ""
-                    out.formulas[(cell_row, col_idx)] = formula[1:] if formula.startswith("=") else formula
+                has_formula = fm is not None
+                f_text = _xml_text(fm.group(1)) if fm else None
+            if v is None or (v == "" and t != "str"):
+                if has_formula:
+                    formula = f_text or ""
+                    formulas[(cell_row, col_idx)] = formula[1:] if formula.startswith("=") else formula
                 continue
             if t == "s":
                 kind, value = STRING, shared[int(v)]
+            elif t == "n":
+                kind, value = NUMBER, v
+                if style is not None and date_styles and int(style) in date_styles:
+                    try:
+                        iso = serial_to_iso(float(v), date1904)
+                    except ValueError:
+                        iso = None
+                    if iso is not None:
+                        kind, value, raw = DATETIME, iso, v
             elif t == "str":
                 kind, value = STRING, v
             elif t == "b":
@@ -308,14 +353,6 @@ def parse_sheet(data: bytes, shared: list[str], date_styles: set[int], date1904:
                 kind, value = DATETIME, v
             else:
                 kind, value = NUMBER, v
-                style = attrs.get("s")
-                if style is not None and date_styles and int(style) in date_styles:
-                    try:
-                        iso = serial_to_iso(float(v), date1904)
-                    except ValueError:
-                        iso = None
-                    if iso is not None:
-                        kind, value, raw = DATETIME, iso, v
         row = rows.get(cell_row)
         if row is None:
             row = rows[cell_row] = {}
