@@ -44,7 +44,14 @@ def spread_files(files: DataFrame) -> DataFrame:
 class Workbooks:
     """Dropped workbooks, decoded once, with the derived views of the jobs."""
 
-    def __init__(self, drops: DataFrame, specs: list[LoadSpec], scan: DataFrame | None = None, cache: bool = True):
+    def __init__(
+        self,
+        drops: DataFrame,
+        specs: list[LoadSpec],
+        scan: DataFrame | None = None,
+        cache: bool = True,
+        cache_ranges: bool = False,
+    ):
         self.drops = drops
         self.specs = specs
         if scan is None:
@@ -52,19 +59,19 @@ class Workbooks:
             if cache:
                 scan = scan.persist(StorageLevel.MEMORY_AND_DISK)
         self.scan = scan
-        self.cache = cache
+        self.cache_ranges = cache and cache_ranges
 
     def close(self) -> None:
         """Release the persisted scan and ranges."""
         self.scan.unpersist()
-        if "ranges" in self.__dict__:
+        if self.cache_ranges and "ranges" in self.__dict__:
             self.ranges.unpersist()
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str, cache: bool = True) -> "Workbooks":
+    def from_tables(cls, spark: SparkSession, tables_dir: str, cache: bool = True, cache_ranges: bool = False) -> "Workbooks":
         drops = read_table(spark, tables_dir, "workbook_drops")
         specs = read_specs(read_table(spark, tables_dir, "load_specs"))
-        return cls(drops, specs, cache=cache)
+        return cls(drops, specs, cache=cache, cache_ranges=cache_ranges)
 
     @property
     def spark(self) -> SparkSession:
@@ -92,10 +99,10 @@ class Workbooks:
 
     @cached_property
     def ranges(self) -> DataFrame:
-        """Range rows of every spec, persisted when the scan is: the loads
-        and reports derive several views from them."""
+        """Range rows of every spec; persisted with ``cache_ranges``, for
+        jobs that derive several views from them."""
         ranges = R.all_ranges(self.grid, self.specs)
-        return ranges.persist(StorageLevel.MEMORY_AND_DISK) if self.cache else ranges
+        return ranges.persist(StorageLevel.MEMORY_AND_DISK) if self.cache_ranges else ranges
 
     @cached_property
     def status(self) -> DataFrame:

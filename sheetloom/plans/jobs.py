@@ -189,15 +189,15 @@ def _target_path(wb: Workbooks, name: str) -> str:
     return f"{wb.tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _wb(spark: SparkSession, tables_dir: str, cache: bool = True) -> Workbooks:
-    wb = Workbooks.from_tables(spark, tables_dir, cache=cache)
+def _wb(spark: SparkSession, tables_dir: str, cache: bool = True, cache_ranges: bool = False) -> Workbooks:
+    wb = Workbooks.from_tables(spark, tables_dir, cache=cache, cache_ranges=cache_ranges)
     wb.tables_dir = tables_dir
     return wb
 
 
 def version_diff(spark: SparkSession, tables_dir: str, sheet: str = "discount") -> DataFrame:
     """Rows added and removed between consecutive valid versions of each path."""
-    wb = _wb(spark, tables_dir)
+    wb = _wb(spark, tables_dir, cache_ranges=True)
     spec = wb.spec(sheet)
     bound = _valid_bound(wb, sheet)
     value_cols = [c for c in bound.columns if c not in ("drop_id", "row_idx")]
@@ -248,7 +248,7 @@ def valid_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     first bad row are written, and a bad row stops the drop.  A structural
     error anywhere in the drop writes nothing (all reads come first).
     """
-    wb = _wb(spark, tables_dir)
+    wb = _wb(spark, tables_dir, cache_ranges=True)
     header = F.element_at(
         F.create_map(*[x for s in wb.specs for x in (F.lit(s.spec_id), F.lit(s.header_row))]), F.col("spec_id")
     )
@@ -276,7 +276,7 @@ def valid_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes in a drop's discount or highage range missing from its own product list."""
-    wb = _wb(spark, tables_dir)
+    wb = _wb(spark, tables_dir, cache_ranges=True)
     clean_struct = wb.status.groupBy("drop_id").agg(F.bool_and(F.col("error").isNull()).alias("ok")).filter("ok")
     codes = None
     for sheet in ("discount", "highage"):
@@ -290,7 +290,7 @@ def product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discount_with_max_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loadable discount row with the largest max_age its own workbook gives."""
-    wb = _wb(spark, tables_dir)
+    wb = _wb(spark, tables_dir, cache_ranges=True)
     left = _valid_bound(wb, "discount").select("drop_id", "row_idx", "prod_code", "term")
     right = _valid_bound(wb, "highage").select("drop_id", "prod_code", "term", "max_age")
     out = A.match_max(left, right, ["drop_id", "prod_code", "term"], "max_age", "max_age")
@@ -299,7 +299,7 @@ def discount_with_max_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every loadable product code with the first and last workbook carrying it."""
-    wb = _wb(spark, tables_dir)
+    wb = _wb(spark, tables_dir, cache_ranges=True)
     rows = _valid_bound(wb, "discount").select("drop_id", "prod_code").unionByName(
         _valid_bound(wb, "highage").select("drop_id", "prod_code")
     )
@@ -309,7 +309,7 @@ def product_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, nulls, distinct values, min and max of every target-bound column."""
-    wb = _wb(spark, tables_dir)
+    wb = _wb(spark, tables_dir, cache_ranges=True)
     tables = {s.target: _valid_bound(wb, s.sheet, keep=()) for s in wb.specs}
     return A.column_profile(tables)
 
