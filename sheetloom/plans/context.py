@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 from sheetloom.operators import ranges as R
 from sheetloom.operators import validation as V
 from sheetloom.operators.specs import LoadSpec, read_specs, spec_by_sheet
-from sheetloom.sources.workbooks import file_records, grid_rows, scan_workbooks
+from sheetloom.sources.workbooks import (
+    file_records,
+    grid_rows,
+    read_saved_files,
+    read_saved_grid,
+    read_saved_scan,
+    scan_workbooks,
+)
 
 DROP_META = ["drop_id", "path", "modified", "received_at", "length", "sender"]
 
@@ -73,6 +80,22 @@ class Workbooks:
         specs = read_specs(read_table(spark, tables_dir, "load_specs"))
         return cls(drops, specs, cache=cache, cache_ranges=cache_ranges)
 
+    @classmethod
+    def from_saved_scan(cls, spark: SparkSession, scan_dir: str, tables_dir: str) -> "Workbooks":
+        """Workbooks whose scan was written by ``exports.save_scan``.
+
+        Nothing is decoded: grid rows come from the saved table, pruned to a
+        range's sheet by its partition.  ``tables_dir`` supplies the drop
+        metadata and the spec table (the drop bytes are never read).
+        """
+        drops = read_table(spark, tables_dir, "workbook_drops")
+        specs = read_specs(read_table(spark, tables_dir, "load_specs"))
+        wb = cls(drops, specs, scan=read_saved_scan(spark, scan_dir))
+        # Read the two halves directly, so neither lists the other's files.
+        wb.grid = grid_rows(read_saved_grid(spark, scan_dir))
+        wb.files = file_records(read_saved_files(spark, scan_dir))
+        return wb
+
     @property
     def spark(self) -> SparkSession:
         return self.drops.sparkSession

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sheetloom.operators import analytics as A
 from sheetloom.operators import validation as V
 from sheetloom.plans.context import Workbooks
-from sheetloom.sources.workbooks import public_cells
+from sheetloom.sources.workbooks import file_records, grid_rows, public_cells
 
 
 def export_grid(wb: Workbooks, path: str) -> DataFrame:
@@ -32,6 +32,21 @@ def export_grid(wb: Workbooks, path: str) -> DataFrame:
     return wb.spark.read.parquet(path).select("drop_id", "path", "received_at", "sheet", "row_idx", "cells")
 
 
+def save_scan(wb: Workbooks, path: str) -> None:
+    """Write the full scan of all drops so later jobs skip decoding.
+
+    Unlike ``export_grid`` this keeps everything the range jobs use: cached
+    and raw cell values, formulas, sheet extents, and one file record per
+    drop (its sheet list or its error).  Grid rows go to ``<path>/grid``,
+    partitioned by sheet so a range job reads only its sheet's folder; file
+    records go to ``<path>/files``.  A rerun replaces both.
+    ``read_saved_scan`` (and ``Workbooks.from_saved_scan``) read them back.
+    """
+    base = path.rstrip("/")
+    grid_rows(wb.scan).write.mode("overwrite").partitionBy("sheet").parquet(f"{base}/grid")
+    file_records(wb.scan).write.mode("overwrite").parquet(f"{base}/files")
+
+
 def quarantine_bad_rows(wb: Workbooks, path: str) -> DataFrame:
     """Append every bad range row, with its drop's path, to a quarantine folder.
 

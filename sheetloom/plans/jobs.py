@@ -110,6 +110,12 @@ def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.load_report(wb.files, wb.ranges, wb.specs)
 
 
+def load_report_from_saved_scan(spark: SparkSession, scan_dir: str, tables_dir: str) -> DataFrame:
+    """``load_report`` over a scan saved by ``exports.save_scan``: no decoding."""
+    wb = Workbooks.from_saved_scan(spark, scan_dir, tables_dir)
+    return V.load_report(wb.files, wb.ranges, wb.specs)
+
+
 def cell_kind_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of each kind in every range column across all drops."""
     wb = Workbooks.from_tables(spark, tables_dir, cache=False)

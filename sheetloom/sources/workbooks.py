@@ -260,6 +260,34 @@ def file_records(scan: DataFrame) -> DataFrame:
     return scan.filter(F.col("row_idx").isNull()).select("drop_id", "sheets", "error")
 
 
+def _scan_shaped(df: DataFrame) -> DataFrame:
+    return df.select(
+        *[
+            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in SCAN_SCHEMA.fields
+        ]
+    )
+
+
+def read_saved_grid(spark: SparkSession, path: str) -> DataFrame:
+    """Grid rows of a scan written by ``plans.exports.save_scan``.
+
+    The folder is partitioned by sheet, so a sheet filter prunes it to that
+    sheet's files.
+    """
+    return _scan_shaped(spark.read.parquet(f"{path.rstrip('/')}/grid"))
+
+
+def read_saved_files(spark: SparkSession, path: str) -> DataFrame:
+    """File records of a scan written by ``plans.exports.save_scan``."""
+    return _scan_shaped(spark.read.parquet(f"{path.rstrip('/')}/files"))
+
+
+def read_saved_scan(spark: SparkSession, path: str) -> DataFrame:
+    """A saved scan in the shape ``scan_workbooks`` gives: grid rows and file records."""
+    return read_saved_grid(spark, path).unionByName(read_saved_files(spark, path))
+
+
 def public_cells(cells: Column) -> Column:
     """Cells reduced to their kind and text."""
     return F.transform(cells, lambda c: F.struct(c["kind"].alias("kind"), c["text"].alias("text")))
