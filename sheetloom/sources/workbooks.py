@@ -9,7 +9,9 @@ There are two kinds of scan record, told apart by ``row_idx``:
 
 * a **grid row** (``row_idx`` set): one per sheet row from the A1 row down to
   the last row holding a non-blank cell.  ``cells[i]`` is column ``i`` up to
-  the row's last non-blank cell; rows without cells have an empty array.
+  the row's last non-blank cell, null where the column holds no value (a
+  blank); rows without cells have an empty array.  ``public_cells`` gives
+  the public shape, with blanks spelled out.
   ``n_rows`` and ``n_cols`` repeat the sheet's used extent on every row, so a
   range can be checked against its sheet without a join.
 * a **file record** (``row_idx`` null): exactly one per input file.  ``sheets``
@@ -22,6 +24,7 @@ from __future__ import annotations
 import sys
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,7 +94,11 @@ _ARROW_SCHEMA = pa.schema(
 )
 
 _ROWS_PER_BATCH = 8192
-_BLANK_CELL = (xlsx.BLANK, None, None)
+# Columns between a row's cells that the sheet does not store.  They are null
+# elements, not blank structs: half of a typical grid is such padding, and a
+# null element costs a bit where a struct costs its three fields.  Readers
+# treat a null cell as blank.
+_ABSENT = (None, None, None)
 
 
 class CorruptWorkbookError(RuntimeError):
@@ -126,7 +133,7 @@ class _BatchBuilder:
         if cells:
             width = max(cells) + 1
             get = cells.get
-            kinds, texts, raws = zip(*[get(col, _BLANK_CELL) for col in range(width)])
+            kinds, texts, raws = zip(*[get(col, _ABSENT) for col in range(width)])
             self.kinds.extend(kinds)
             self.texts.extend(texts)
             self.raws.extend(raws)
@@ -155,9 +162,11 @@ class _BatchBuilder:
         return self.n >= _ROWS_PER_BATCH
 
     def flush(self) -> pa.RecordBatch:
+        kinds = pa.array(self.kinds, pa.string())
         cells_struct = pa.StructArray.from_arrays(
-            [pa.array(self.kinds, pa.string()), pa.array(self.texts, pa.string()), pa.array(self.raws, pa.string())],
+            [kinds, pa.array(self.texts, pa.string()), pa.array(self.raws, pa.string())],
             fields=list(_ARROW_CELL),
+            mask=pc.is_null(kinds),
         )
         cells = pa.ListArray.from_arrays(pa.array(self.cell_offsets, pa.int32()), cells_struct)
         formula_struct = pa.StructArray.from_arrays(
@@ -289,8 +298,11 @@ def read_saved_scan(spark: SparkSession, path: str) -> DataFrame:
 
 
 def public_cells(cells: Column) -> Column:
-    """Cells reduced to their kind and text."""
-    return F.transform(cells, lambda c: F.struct(c["kind"].alias("kind"), c["text"].alias("text")))
+    """Cells reduced to their kind and text; unstored cells become blanks."""
+    return F.transform(
+        cells,
+        lambda c: F.struct(F.coalesce(c["kind"], F.lit(xlsx.BLANK)).alias("kind"), c["text"].alias("text")),
+    )
 
 
 def read_workbook_files(spark: SparkSession, paths: str | list[str], glob: str = "*.xlsx") -> DataFrame:
