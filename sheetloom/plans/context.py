@@ -58,11 +58,15 @@ class Workbooks:
         scan: DataFrame | None = None,
         cache: bool = True,
         cache_ranges: bool = False,
+        all_sheets: bool = False,
     ):
         self.drops = drops
         self.specs = specs
         if scan is None:
-            scan = scan_workbooks(spread_files(drops))
+            # Jobs over ranges need only the specs' sheets; other sheets are
+            # listed by name but not decoded, unless ``all_sheets``.
+            wanted = None if all_sheets else sorted({s.sheet for s in specs})
+            scan = scan_workbooks(spread_files(drops), sheets=wanted)
             if cache:
                 scan = scan.persist(StorageLevel.MEMORY_AND_DISK)
         self.scan = scan
@@ -75,10 +79,17 @@ class Workbooks:
             self.ranges.unpersist()
 
     @classmethod
-    def from_tables(cls, spark: SparkSession, tables_dir: str, cache: bool = True, cache_ranges: bool = False) -> "Workbooks":
+    def from_tables(
+        cls,
+        spark: SparkSession,
+        tables_dir: str,
+        cache: bool = True,
+        cache_ranges: bool = False,
+        all_sheets: bool = False,
+    ) -> "Workbooks":
         drops = read_table(spark, tables_dir, "workbook_drops")
         specs = read_specs(read_table(spark, tables_dir, "load_specs"))
-        return cls(drops, specs, cache=cache, cache_ranges=cache_ranges)
+        return cls(drops, specs, cache=cache, cache_ranges=cache_ranges, all_sheets=all_sheets)
 
     @classmethod
     def from_saved_scan(cls, spark: SparkSession, scan_dir: str, tables_dir: str) -> "Workbooks":
