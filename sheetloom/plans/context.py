@@ -59,6 +59,7 @@ class Workbooks:
         cache: bool = True,
         cache_ranges: bool = False,
         all_sheets: bool = False,
+        files_only: bool = False,
     ):
         self.drops = drops
         self.specs = specs
@@ -66,7 +67,8 @@ class Workbooks:
             # Jobs over ranges need only the specs' sheets; other sheets are
             # listed by name but not decoded, unless ``all_sheets``.
             wanted = None if all_sheets else sorted({s.sheet for s in specs})
-            scan = scan_workbooks(spread_files(drops), sheets=wanted)
+            # ``files_only``: jobs that read only the sheet lists and extents.
+            scan = scan_workbooks(spread_files(drops), sheets=wanted, files_only=files_only)
             if cache:
                 scan = scan.persist(StorageLevel.MEMORY_AND_DISK)
         self.scan = scan
@@ -86,10 +88,11 @@ class Workbooks:
         cache: bool = True,
         cache_ranges: bool = False,
         all_sheets: bool = False,
+        files_only: bool = False,
     ) -> "Workbooks":
         drops = read_table(spark, tables_dir, "workbook_drops")
         specs = read_specs(read_table(spark, tables_dir, "load_specs"))
-        return cls(drops, specs, cache=cache, cache_ranges=cache_ranges, all_sheets=all_sheets)
+        return cls(drops, specs, cache=cache, cache_ranges=cache_ranges, all_sheets=all_sheets, files_only=files_only)
 
     @classmethod
     def from_saved_scan(cls, spark: SparkSession, scan_dir: str, tables_dir: str) -> "Workbooks":

@@ -39,7 +39,7 @@ def xlsx_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each readable drop's sheets in workbook order, with used height and width."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False, all_sheets=True)
+    wb = Workbooks.from_tables(spark, tables_dir, cache=False, all_sheets=True, files_only=True)
     return (
         wb.files.filter(F.col("sheets").isNotNull())
         .select("drop_id", F.inline("sheets"))
@@ -49,7 +49,7 @@ def sheet_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_select(spark: SparkSession, tables_dir: str, sheet: str = "highage") -> DataFrame:
     """Drops having a sheet named exactly ``sheet``, with its grid row count."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False, all_sheets=True)
+    wb = Workbooks.from_tables(spark, tables_dir, cache=False, all_sheets=True, files_only=True)
     entry = F.get(F.filter(F.col("sheets"), lambda s: s["sheet"] == F.lit(sheet)), 0)
     return wb.files.select("drop_id", entry.alias("e")).filter(F.col("e").isNotNull()).select(
         "drop_id", F.col("e.n_rows").alias("n_rows")
@@ -80,7 +80,7 @@ def column_select(spark: SparkSession, tables_dir: str, sheet: str = "highage",
 
 def workbook_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each drop and range that cannot be read, with the first failing check."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir, cache=False, files_only=True)
     return wb.errors
 
 

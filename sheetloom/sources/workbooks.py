@@ -197,7 +197,7 @@ class _BatchBuilder:
         return batch
 
 
-def _decoder(wanted_sheets, fail_on_corrupt):
+def _decoder(wanted_sheets, fail_on_corrupt, files_only=False):
     wanted = frozenset(wanted_sheets) if wanted_sheets else None
 
     def decode_batches(batches):
@@ -224,6 +224,8 @@ def _decoder(wanted_sheets, fail_on_corrupt):
                             continue
                         n_rows, n_cols = data.n_rows, data.n_cols
                         summary.append({"sheet": name, "sheet_pos": pos, "n_rows": n_rows, "n_cols": n_cols})
+                        if files_only:
+                            continue
                         by_row: dict[int, list] = {}
                         for (r, c), text in data.formulas.items():
                             by_row.setdefault(r, []).append((c, text))
@@ -241,7 +243,9 @@ def _decoder(wanted_sheets, fail_on_corrupt):
     return decode_batches
 
 
-def scan_workbooks(files: DataFrame, sheets: list[str] | None = None, fail_on_corrupt: bool = False) -> DataFrame:
+def scan_workbooks(
+    files: DataFrame, sheets: list[str] | None = None, fail_on_corrupt: bool = False, files_only: bool = False
+) -> DataFrame:
     """Decode each workbook of ``files`` into scan records (see module doc).
 
     ``files`` needs ``drop_id`` (bigint) and ``content`` (binary); a ``path``
@@ -249,14 +253,16 @@ def scan_workbooks(files: DataFrame, sheets: list[str] | None = None, fail_on_co
     decoding to those sheet names (other sheets are still listed, with unknown
     extent).  With ``fail_on_corrupt`` a file that does not open stops the job
     with an error naming its path; otherwise it yields a file record with
-    ``error`` set.
+    ``error`` set.  With ``files_only`` only the file records are emitted
+    (sheets are still parsed for their extents), for jobs that check or list
+    sheets without reading cells.
     """
     # The decoder travels with the task by value, so executors need not have
     # this package installed.
     cloudpickle.register_pickle_by_value(xlsx)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cols = ["drop_id", "content"] + (["path"] if "path" in files.columns else [])
-    return files.select(*cols).mapInArrow(_decoder(sheets, fail_on_corrupt), SCAN_SCHEMA)
+    return files.select(*cols).mapInArrow(_decoder(sheets, fail_on_corrupt, files_only), SCAN_SCHEMA)
 
 
 def grid_rows(scan: DataFrame) -> DataFrame:
