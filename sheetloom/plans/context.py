@@ -49,7 +49,14 @@ def spread_files(files: DataFrame) -> DataFrame:
 
 
 class Workbooks:
-    """Dropped workbooks, decoded once, with the derived views of the jobs."""
+    """Dropped workbooks, decoded once, with the derived views of the jobs.
+
+    ``cache`` persists the scan, for jobs that read both the file records and
+    the grid (each would otherwise decode the drops again).  ``cache_ranges``
+    persists the range rows, for jobs that derive several views from them; a
+    job that reads only the ranges sets it without ``cache`` and keeps just
+    the narrow range rows.
+    """
 
     def __init__(
         self,
@@ -72,7 +79,7 @@ class Workbooks:
             if cache:
                 scan = scan.persist(StorageLevel.MEMORY_AND_DISK)
         self.scan = scan
-        self.cache_ranges = cache and cache_ranges
+        self.cache_ranges = cache_ranges
 
     def close(self) -> None:
         """Release the persisted scan and ranges."""
