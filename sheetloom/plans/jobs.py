@@ -296,7 +296,7 @@ def product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discount_with_max_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loadable discount row with the largest max_age its own workbook gives."""
-    wb = _wb(spark, tables_dir, cache_ranges=True)
+    wb = _wb(spark, tables_dir, cache=False, cache_ranges=True)
     left = _valid_bound(wb, "discount").select("drop_id", "row_idx", "prod_code", "term")
     right = _valid_bound(wb, "highage").select("drop_id", "prod_code", "term", "max_age")
     out = A.match_max(left, right, ["drop_id", "prod_code", "term"], "max_age", "max_age")
@@ -305,7 +305,7 @@ def discount_with_max_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every loadable product code with the first and last workbook carrying it."""
-    wb = _wb(spark, tables_dir, cache_ranges=True)
+    wb = _wb(spark, tables_dir, cache=False, cache_ranges=True)
     rows = _valid_bound(wb, "discount").select("drop_id", "prod_code").unionByName(
         _valid_bound(wb, "highage").select("drop_id", "prod_code")
     )
@@ -315,14 +315,14 @@ def product_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, nulls, distinct values, min and max of every target-bound column."""
-    wb = _wb(spark, tables_dir, cache_ranges=True)
+    wb = _wb(spark, tables_dir, cache=False, cache_ranges=True)
     tables = {s.target: _valid_bound(wb, s.sheet, keep=()) for s in wb.specs}
     return A.column_profile(tables)
 
 
 def distinct_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct product codes in the discount range per workbook path."""
-    wb = _wb(spark, tables_dir)
+    wb = _wb(spark, tables_dir, cache=False)
     rows = wb.spec_rows(wb.spec("discount"), valid_only=False).select("drop_id", C.typed_code(F.col("v0")).alias("code"))
     rows = rows.join(wb.meta.select("drop_id", "path"), "drop_id")
     return A.approx_distinct_per_group(rows, "path", "code").select(
@@ -332,6 +332,6 @@ def distinct_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile discount rate per term."""
-    wb = _wb(spark, tables_dir)
+    wb = _wb(spark, tables_dir, cache=False, cache_ranges=True)
     rows = _valid_bound(wb, "discount", keep=())
     return A.approx_quantiles(rows, "term", "disc_rate")
