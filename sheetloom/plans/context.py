@@ -84,8 +84,10 @@ class Workbooks:
     def close(self) -> None:
         """Release the persisted scan and ranges."""
         self.scan.unpersist()
-        if self.cache_ranges and "ranges" in self.__dict__:
-            self.ranges.unpersist()
+        if self.cache_ranges:
+            for view in ("ranges", "status"):
+                if view in self.__dict__:
+                    self.__dict__[view].unpersist()
 
     @classmethod
     def from_tables(
@@ -150,8 +152,13 @@ class Workbooks:
 
     @cached_property
     def status(self) -> DataFrame:
-        """Per drop and spec validity (see ``validation.spec_status``)."""
-        return V.spec_status(self.files, self.ranges, self.specs)
+        """Per drop and spec validity (see ``validation.spec_status``).
+
+        One row per drop and spec, so it is persisted along with the ranges:
+        load jobs read it for the quarantine, the counts and every append.
+        """
+        status = V.spec_status(self.files, self.ranges, self.specs)
+        return status.persist(StorageLevel.MEMORY_AND_DISK) if self.cache_ranges else status
 
     @cached_property
     def drop_status(self) -> DataFrame:
