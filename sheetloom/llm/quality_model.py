@@ -150,6 +150,21 @@ def train(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS)
     return fit([unpack(r["row"]) for r in rows])
 
 
+def _scores(model: FactorisationMachine, batch: pa.RecordBatch) -> np.ndarray:
+    """The score of each row of a batch with ``text`` and ``n_chars``."""
+    scores = [np.empty(0)]
+    lengths = batch["n_chars"] if "n_chars" in batch.schema.names else pa.nulls(len(batch))
+    for at in range(0, len(batch), 256):
+        texts = (t.as_py() or b"" for t in batch["text"].slice(at, 256))
+        texts = (t.encode() if isinstance(t, str) else t for t in texts)
+        found = [features(t, n.as_py()) for t, n in zip(texts, lengths.slice(at, 256))]
+        index, values = (np.concatenate(part) for part in zip(*found))
+        sizes = np.array([len(i) for i, _ in found])
+        margins, _ = model.margins(index, values, np.cumsum(sizes) - sizes)
+        scores.append(1 / (1 + np.exp(-np.clip(margins, -500, 500))))
+    return np.concatenate(scores)
+
+
 def score_texts(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
     """``doc_id`` and ``score``, the chance of good quality, for each row.
 
@@ -158,19 +173,21 @@ def score_texts(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [np.empty(0)]
-            for at in range(0, len(batch), 256):
-                part = batch.slice(at, 256)
-                found = [features(t.as_py() or b"", n.as_py()) for t, n in zip(part["text"], part["n_chars"])]
-                index, values = (np.concatenate(part) for part in zip(*found))
-                sizes = np.array([len(i) for i, _ in found])
-                margins, _ = model.margins(index, values, np.cumsum(sizes) - sizes)
-                scores.append(1 / (1 + np.exp(-np.clip(margins, -500, 500))))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.concatenate(scores))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(model, batch))], ["doc_id", "score"])
 
     return _inputs(docs).mapInArrow(score, "doc_id long, score double")
 
 
+def keep_good_texts(docs: DataFrame, model: FactorisationMachine, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score ``least`` or more, with all their columns."""
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(model, batch) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out() -> F.Column:
     """A third of all ids, never trained on."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
