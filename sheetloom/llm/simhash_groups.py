@@ -124,7 +124,7 @@ class GrayTree:
         pairs = np.flatnonzero(near & (self.root[1:] == self.root[:-1]))
         labels = merge(labels, pairs, pairs + 1)
         # So many fingerprints at a time that their buckets add up to a bounded size.
-        work = np.cumsum(np.repeat(self.sizes, self.sizes)) // (1 << 21)
+        work = np.cumsum(np.repeat(self.sizes, self.sizes)) // (1 << 19)
         for query in np.split(np.arange(len(self.codes)), np.flatnonzero(np.diff(work)) + 1):
             labels = self._search(query, labels, distance)
         return labels

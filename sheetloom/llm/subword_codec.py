@@ -9,7 +9,6 @@ Joined again, their ids are those of the whole word.
 from __future__ import annotations
 
 import hashlib
-import heapq
 import json
 import re
 import zlib
@@ -17,41 +16,40 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from sheetloom.llm.common import read_table
+from sheetloom.llm.common import RecentWords, as_byte_symbols, read_table
 
 
 class SubwordCodec:
     """Encodes and decodes as the tokenizers library does with the same file.
 
     For BPE models with a word-end suffix behind a byte-level pre-tokenizer,
-    whose rules never look across white space.  The file's own normalizer and
-    pre-tokenizer prepare the words; merging and decoding are done here.
+    whose rules never look across white space.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 300_000) -> None:
+    def __init__(self, tokenizer_json: str, most: int = 100_000) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.models import BPE
 
         spec = json.loads(tokenizer_json)
         model, special = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.library, self.suffix, self.most = Tokenizer.from_str(tokenizer_json), model["end_of_word_suffix"], most
+        self.library, self.most = Tokenizer.from_str(tokenizer_json), most
         self.vocab, self.special = model["vocab"], special
         self.tokens = {i: t for t, i in (self.vocab | special).items()}
         self.split_special = re.compile("(" + "|".join(map(re.escape, sorted(special, key=len, reverse=True))) + ")")
-        self.special_bytes = [t.encode() for t in special]
-        self.merges = {}
-        for rank, (a, b) in enumerate(m.split(" ") if isinstance(m, str) else m for m in model["merges"]):
-            self.merges[self.vocab[a], self.vocab[b]] = rank, self.vocab[a + b]
+        merges = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        self.last_model, self.inner_model = self.library.model, BPE(self.vocab, merges)
         self.inside, self.last = set(), set()
         for token in self.vocab:
-            word = token.removesuffix(self.suffix)
+            word = token.removesuffix(model["end_of_word_suffix"])
             pairs = list(zip(word, word[1:]))
             self.inside.update(pairs if word == token else pairs[:-1])
             self.last.update(pairs[-1:] if word != token else ())
         self.fragments: dict[tuple[str, bool], list[int]] = {}
-        self.young: dict[bytes, bytes] = {}
-        self.old: dict[bytes, bytes] = {}
+        self.words = RecentWords(lambda run: np.array(self.encode_run(run.decode()), "<u4").tobytes(), most)
+        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
 
     def cut(self, word: str) -> list[str]:
         """The fragments of a word between its forced boundaries."""
@@ -60,29 +58,17 @@ class SubwordCodec:
         return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)])]
 
     def merge(self, fragment: str, ends_word: bool) -> list[int]:
-        """Apply the merges in order of rank, leftmost first; n log n."""
-        symbols = [*fragment[:-1], fragment[-1] + self.suffix] if ends_word else fragment
-        ids: list[int | None] = [self.vocab[s] for s in symbols]
-        after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
-        heap = []
-
-        def offer(i: int, j: int) -> None:
-            if i >= 0 and j >= 0 and (found := self.merges.get((ids[i], ids[j]))):
-                heapq.heappush(heap, (found[0], i, ids[i], ids[j], found[1]))
-
-        for i in range(len(ids) - 1):
-            offer(i, i + 1)
-        while heap:
-            _, i, left, right, merged = heapq.heappop(heap)
-            j = after[i]
-            if ids[i] != left or j < 0 or ids[j] != right:
-                continue  # one of the two has been merged with another since
-            ids[i], ids[j], after[i] = merged, None, after[j]
-            if after[i] >= 0:
-                before[after[i]] = i
-            offer(before[i], i)
-            offer(i, after[i])
-        return [i for i in ids if i is not None]
+        """The ids of one fragment; the word's last symbol carries the word-end suffix."""
+        return [token.id for token in (self.last_model if ends_word else self.inner_model).tokenize(fragment)]
+
+    def split(self, piece: str) -> list[str]:
+        """The words of a piece as the file's pre-tokenizer gives them."""
+        if piece.isascii() and piece.isprintable():
+            return self.pieces.findall(piece.lower())  # already normal, and its own byte symbols
+        if piece and max(piece) < "\u0250" and piece.isprintable():  # no marks to compose
+            return [*map(as_byte_symbols, self.pieces.findall(piece.lower()))]
+        words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(piece))
+        return [word for word, _ in words]
 
     def encode_run(self, run: str) -> list[int]:
         """The ids of a text without ASCII white space."""
@@ -91,8 +77,7 @@ class SubwordCodec:
             if piece in self.special:
                 ids.append(self.special[piece])
                 continue
-            words = self.library.pre_tokenizer.pre_tokenize_str(self.library.normalizer.normalize_str(piece))
-            for word, _ in words:
+            for word in self.split(piece):
                 fragments = self.cut(word)
                 for k, fragment in enumerate(fragments, 1):
                     key = fragment, k == len(fragments)
@@ -108,19 +93,7 @@ class SubwordCodec:
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text.  Words seen lately are looked up."""
-        found = []
-        for run in text.split():
-            ids = self.young.get(run)
-            if ids is None:
-                ids = self.old.get(run)
-                if ids is None:
-                    ids = np.array(self.encode_run(run.decode()), "<u4").tobytes()
-                if len(run) <= 64:
-                    if len(self.young) >= self.most:
-                        self.old, self.young = self.young, {}
-                    self.young[run] = ids
-            found.append(ids)
-        return np.frombuffer(b"".join(found), "<u4")
+        return np.frombuffer(b"".join(self.words.look_up(text.split())), "<u4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The tokens joined by blanks: the file names no decoder."""

@@ -9,20 +9,23 @@ level to its place in the next, so one id costs one short read per level.
 
 from __future__ import annotations
 
+import json
 import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheetloom.llm.common import read_table, shared_folder, stored
+from sheetloom.llm.common import RecentWords, as_byte_symbols, read_table, shared_folder, stored
 
 MAGIC = b"DACTOK01"
 #: Bytes of a bitmap that share one entry of the rank directory.
@@ -136,42 +139,45 @@ class CachedEncoder:
 
     Such a tokenizer never joins text across the start of a white-space run,
     so runs with the word that follows are encoded on their own and their ids
-    kept.  Two generations of kept words bound the memory; words still in use
-    move on to the younger one.  A text with control characters or white space
-    beyond ASCII, where that rule can fail, is encoded whole.
+    kept.  A text with control characters or white space beyond ASCII, where
+    that rule can fail, is encoded whole.
     """
 
     RUNS = re.compile(r"[ \t-\r]*[^ \t-\r]+|[ \t-\r]+")
     ODD = re.compile("[\x1c-\x1f\x85\xa0\u1680\u180e\u2000-\u200b\u2028\u2029\u202f\u205f\u3000\ufeff]")
+    #: How byte-level tokenizers split text before they merge.
+    PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
-    def __init__(self, tokenizer_json: str, most: int = 300_000) -> None:
+    def __init__(self, tokenizer_json: str, most: int = 600_000) -> None:
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.most = Tokenizer.from_str(tokenizer_json), most
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.young: dict[str, bytes | None] = {}
-        self.old: dict[str, bytes | None] = {}
+        self.special = [t["content"] for t in json.loads(tokenizer_json)["added_tokens"]]
+        self.merge = self.tokenizer.model.tokenize
+        self.words, self.pieces = RecentWords(self._encode_run, most), RecentWords(self._merge, most // 4)
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _encode_run(self, run: str) -> bytes | bool:
+        """The run's ids, or False if they depend on the text around it."""
+        if run.isascii() and run[0] == " " and run[1:].isalpha():
+            return self._merge("\u0120" + run[1:])
+        if self.ODD.search(run):
+            return False
+        # Letters are the same in every version of Unicode up to here.
+        if max(run) < "\u0250" and not any(t in run for t in self.special):
+            return b"".join(self.pieces.look_up([*map(as_byte_symbols, self.PIECES.findall(run))]))
+        return self._encode(run)
+
+    def _merge(self, piece: str) -> bytes:
+        return array("I", [token.id for token in self.merge(piece)]).tobytes()
+
     def encode(self, text: str) -> np.ndarray:
-        found = []
-        for run in self.RUNS.findall(text):
-            ids = self.young.get(run, 0)
-            if ids == 0:
-                ids = self.old.get(run, 0)
-                if ids == 0:
-                    ids = None if self.ODD.search(run) else self._encode(run)
-                if len(run) <= 64:
-                    if len(self.young) >= self.most:
-                        self.old, self.young = self.young, {}
-                    self.young[run] = ids
-            if ids is None:
-                return np.frombuffer(self._encode(text), "<u4")
-            found.append(ids)
-        return np.frombuffer(b"".join(found), "<u4")
+        found = self.words.look_up(self.RUNS.findall(text))
+        return np.frombuffer(self._encode(text) if False in found else b"".join(found), "<u4")
 
 
 _encoders: dict[int, CachedEncoder] = {}
