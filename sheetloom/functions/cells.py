@@ -153,7 +153,10 @@ def is_whole_number(cell: Column) -> Column:
     """Number cell, or integer text, that fits a 64-bit integer exactly."""
     k = kind(cell)
     as_double = cell["text"].try_cast("double")
-    number_ok = (k == NUMBER) & (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(INT64_LIMIT))
+    # Near 2^63 a double cannot tell; digits alone are tried as they are first.
+    within = cell["text"].rlike(INTEGER_PATTERN) & cell["text"].try_cast("bigint").isNotNull()
+    whole = (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(INT64_LIMIT))
+    number_ok = (k == NUMBER) & (F.coalesce(within, F.lit(False)) | whole)
     text_ok = (k == STRING) & cell["text"].rlike(INTEGER_PATTERN) & cell["text"].try_cast("bigint").isNotNull()
     return F.coalesce(number_ok | text_ok, F.lit(False))
 

@@ -3,9 +3,9 @@
 A spec names a sheet (exact, case-sensitive), the 0-based header row (blank
 rows count), the 0-based sheet columns of the range in order, the positions
 within the range that must become integers, and the target table.  Specs are
-configuration: a handful of rows that are read once on the driver (their
-number is checked) and then travel inside query plans as literals, so ranges
-are cut from the grid without a join.
+configuration: a handful of rows that are read once on the driver and then
+travel inside query plans as literals, so ranges are cut from the grid without
+a join.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Specs are configuration; more than this many is a mistake, not data.
-MAX_SPECS = 1000
-
 
 @dataclass(frozen=True)
 class LoadSpec:
@@ -53,9 +50,7 @@ class LoadSpec:
 
 def read_specs(specs: DataFrame) -> list[LoadSpec]:
     """Specs of a load_specs-shaped table, in write order."""
-    rows = specs.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} load specs")
+    rows = specs.collect()
     out = [
         LoadSpec(
             spec_id=int(r["spec_id"]),
@@ -79,13 +74,6 @@ def spec_by_sheet(specs: list[LoadSpec], sheet: str) -> LoadSpec:
     raise KeyError(f"no load spec for sheet {sheet!r}")
 
 
-def spec_by_target(specs: list[LoadSpec], target: str) -> LoadSpec:
-    for s in specs:
-        if s.target == target:
-            return s
-    raise KeyError(f"no load spec for target {target!r}")
-
-
 def _int_array(values) -> Column:
     return F.array(*[F.lit(int(v)) for v in values]).cast("array<int>")
 

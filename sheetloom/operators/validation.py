@@ -137,8 +137,3 @@ def drop_status(status: DataFrame) -> DataFrame:
         ).alias("error"),
         F.bool_or(F.col("error") == "unreadable").alias("unreadable"),
     )
-
-
-def valid_pairs(status: DataFrame) -> DataFrame:
-    """(drop_id, spec_id) of drops valid for a spec."""
-    return status.filter("valid").select("drop_id", "spec_id")

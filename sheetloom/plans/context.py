@@ -35,17 +35,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_files(files: DataFrame) -> DataFrame:
-    """Give every core some files when the input has fewer splits than cores.
+def spread_files(files: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Deal the files to ``tasks`` partitions, by default as many as shuffles have.
 
-    A workbook cannot be split, so parallelism comes from the number of files
-    per task.  Large inputs already have many splits and are left as they are;
-    small ones (few row groups holding many files) are spread by ``drop_id``.
+    A workbook cannot be split, and a drop table's row groups hold many of
+    them, so parallelism comes from the number of files per task.
     """
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        return files.repartition(cores, "drop_id")
-    return files
+    tasks = tasks or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.repartition(tasks, "drop_id")
 
 
 class Workbooks:
@@ -55,7 +52,7 @@ class Workbooks:
     the grid (each would otherwise decode the drops again).  ``cache_ranges``
     persists the range rows, for jobs that derive several views from them; a
     job that reads only the ranges sets it without ``cache`` and keeps just
-    the narrow range rows.
+    the narrow range rows.  ``decode_tasks`` sets how many tasks decode.
     """
 
     def __init__(
@@ -67,6 +64,7 @@ class Workbooks:
         cache_ranges: bool = False,
         all_sheets: bool = False,
         files_only: bool = False,
+        decode_tasks: int | None = None,
     ):
         self.drops = drops
         self.specs = specs
@@ -75,7 +73,7 @@ class Workbooks:
             # listed by name but not decoded, unless ``all_sheets``.
             wanted = None if all_sheets else sorted({s.sheet for s in specs})
             # ``files_only``: jobs that read only the sheet lists and extents.
-            scan = scan_workbooks(spread_files(drops), sheets=wanted, files_only=files_only)
+            scan = scan_workbooks(spread_files(drops, decode_tasks), sheets=wanted, files_only=files_only)
             if cache:
                 scan = scan.persist(StorageLevel.MEMORY_AND_DISK)
         self.scan = scan

@@ -19,6 +19,7 @@ from sheetloom.operators import ranges as R
 from sheetloom.operators import validation as V
 from sheetloom.operators import versions as VS
 from sheetloom.operators import analytics as A
+from sheetloom.operators.specs import read_specs
 from sheetloom.plans.context import Workbooks, read_table
 from sheetloom.sources.targets import PathTarget, target_schema_rows
 from sheetloom.sources.workbooks import public_cells
@@ -153,14 +154,14 @@ def bind_positional(spark: SparkSession, tables_dir: str, sheet: str = "highage"
     target = PathTarget(spark, f"{tables_dir.rstrip('/')}/{spec.target}.parquet", spec.target)
     fields = target.columns()
     B.check_arity(spec, fields, spec.target)
-    return B.bind_positional(wb.spec_rows(spec), spec, fields, keep=["drop_id", "row_idx"])
+    good = wb.spec_rows(spec, valid_only=False).where("bad_col is null")
+    return B.bind_positional(good, spec, fields, keep=["drop_id", "row_idx"])
 
 
 def jdbc_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ordered columns and types of every target named by the specs."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
     rows = []
-    for name in dict.fromkeys(s.target for s in wb.specs):
+    for name in dict.fromkeys(s.target for s in read_specs(read_table(spark, tables_dir, "load_specs"))):
         target = PathTarget(spark, f"{tables_dir.rstrip('/')}/{name}.parquet", name)
         rows.extend(target_schema_rows(name, target.columns()))
     return spark.createDataFrame(rows, "target string, col_idx int, col_name string, col_type string")
@@ -252,9 +253,10 @@ def valid_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Each drop is loaded on its own in write order: rows of a range up to its
     first bad row are written, and a bad row stops the drop.  A structural
-    error anywhere in the drop writes nothing (all reads come first).
+    error anywhere in the drop writes nothing (all reads come first).  All
+    sheets are decoded: a drop counts if any of them has a row.
     """
-    wb = _wb(spark, tables_dir, cache_ranges=True)
+    wb = Workbooks.from_tables(spark, tables_dir, cache_ranges=True, all_sheets=True)
     header = F.element_at(
         F.create_map(*[x for s in wb.specs for x in (F.lit(s.spec_id), F.lit(s.header_row))]), F.col("spec_id")
     )

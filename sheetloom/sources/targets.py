@@ -69,9 +69,9 @@ class JdbcTarget:
     spark: SparkSession
     url: str
     table: str
+    num_partitions: int
     properties: dict = field(default_factory=dict)
     batch_size: int = 1000
-    num_partitions: int = 8
 
     def columns(self) -> list[T.StructField]:
         try:

@@ -16,7 +16,6 @@ is blank and is listed separately so that it can be reported.
 from __future__ import annotations
 
 import datetime as _dt
-import html
 import io
 import posixpath
 import re
@@ -215,9 +214,6 @@ class SheetData:
 
 
 _SHEET_DATA = re.compile(r"<(?:\w+:)?sheetData\b[^>]*?(?:/>|>(.*?)</(?:\w+:)?sheetData>)", re.S)
-_ROW_OR_CELL = re.compile(
-    r"<(?:\w+:)?row\b([^>]*?)/?>|<(?:\w+:)?c\b([^>]*?)(?:/>|>(.*?)</(?:\w+:)?c>)", re.S
-)
 _ATTR = re.compile(r"([\w:]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)')")
 _V = re.compile(r"<(?:\w+:)?v\b[^>]*?(?:/>|>(.*?)</(?:\w+:)?v>)", re.S)
 _F = re.compile(r"<(?:\w+:)?f\b[^>]*?(?:/>|>(.*?)</(?:\w+:)?f>)", re.S)
@@ -227,13 +223,30 @@ _T = re.compile(r"<(?:\w+:)?t\b[^>]*?(?:/>|>(.*?)</(?:\w+:)?t>)", re.S)
 _CDATA = re.compile(r"<!\[CDATA\[(.*?)\]\]>", re.S)
 
 
+_ENTITY = re.compile(r"&(?:#x([0-9a-fA-F]+)|#([0-9]+)|(amp|lt|gt|quot|apos));")
+_NAMED = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'"}
+
+
+def _line_ends(raw: str) -> str:
+    return raw.replace("\r\n", "\n").replace("\r", "\n") if "\r" in raw else raw
+
+
+def _unescape(raw: str) -> str:
+    """Text as an XML parser reads it: line ends become one newline, then
+    XML's own five entities and character numbers are resolved."""
+    raw = _line_ends(raw)
+    if "&" not in raw:
+        return raw
+    return _ENTITY.sub(lambda m: _NAMED[m[3]] if m[3] else chr(int(m[1], 16) if m[1] else int(m[2])), raw)
+
+
 def _xml_text(raw: str | None) -> str | None:
     """Character data of an element body: entities and CDATA resolved."""
     if raw is None:
         return None
     if "<![CDATA[" in raw:
-        return "".join(_xml_text(part) if i % 2 == 0 else part for i, part in enumerate(_CDATA.split(raw)))
-    return html.unescape(raw) if "&" in raw else raw
+        return "".join(_xml_text(part) if i % 2 == 0 else _line_ends(part) for i, part in enumerate(_CDATA.split(raw)))
+    return _unescape(raw)
 
 
 def _attrs(text: str) -> dict[str, str]:
@@ -317,10 +330,8 @@ def parse_sheet(data: bytes, shared: list[str], date_styles: set[int], date1904:
         else:
             if fast:
                 has_formula = f_text is not None
-                if v is not None and "&" in v:
-                    v = html.unescape(v)
-                if f_text is not None and "&" in f_text:
-                    f_text = html.unescape(f_text)
+                v = _unescape(v) if v is not None else None
+                f_text = _unescape(f_text) if f_text is not None else None
             else:
                 vm = _V.search(body) if body else None
                 v = _xml_text(vm.group(1)) if vm else None
@@ -377,16 +388,20 @@ class Workbook:
             rels = _read_rels(self._zip, wb_part)
             self.date1904 = False
             self.sheets: list[tuple[str, str]] = []
+            self.positions: list[int] = []  # chart sheets count, too
+            position = 0
             for el in wb_root.iter():
                 name = _local(el.tag)
                 if name == "workbookPr":
                     self.date1904 = (el.get("date1904") or "").lower() in ("1", "true")
                 elif name == "sheet":
+                    position += 1
                     rid = _attr(el, "id")
                     typ, part = rels.get(rid, ("", None))
                     if part is None or not typ.endswith(_REL_WORKSHEET):
                         continue
                     self.sheets.append((el.get("name") or "", part))
+                    self.positions.append(position)
             shared_part = next((p for typ, p in rels.values() if typ.endswith(_REL_SHARED_STRINGS)), None)
             styles_part = next((p for typ, p in rels.values() if typ.endswith(_REL_STYLES)), None)
             self.shared: list[str] = []
@@ -420,7 +435,7 @@ def decode(content: bytes, sheets: frozenset[str] | None = None):
     """
     book = Workbook(content)
     out = []
-    for pos, (name, part) in enumerate(book.sheets, start=1):
+    for pos, (name, part) in zip(book.positions, book.sheets):
         data = book.sheet(part) if sheets is None or name in sheets else None
         out.append((name, pos, data))
     return out

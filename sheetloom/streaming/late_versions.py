@@ -38,6 +38,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from sheetloom.sources.tables import read_if_exists
+
 STATUS_SCHEMA = "drop_id bigint, path string, newer_drop_id bigint, lag_seconds bigint, beyond_watermark boolean"
 
 STATE_SCHEMA = (
@@ -162,10 +164,7 @@ def stream_late_drops(stream: DataFrame, table_path: str, checkpoint: str, delay
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int"))
-        try:
-            current = spark.read.parquet(table_path)
-        except Exception:
-            current = None
+        current = read_if_exists(spark, table_path)
         if current is not None:
             touched = rows.select("bucket").distinct()
             kept = current.join(touched, "bucket", "left_semi").join(rows.select("drop_id"), "drop_id", "left_anti")
