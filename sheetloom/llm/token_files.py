@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import re
+import string
 import struct
 import uuid
 import zlib
@@ -163,11 +164,14 @@ class CachedEncoder:
 
     def _encode_run(self, run: str) -> bytes | bool:
         """The run's ids, or False if they depend on the text around it."""
-        if run.isascii() and run[0] == " " and run[1:].isalpha():
-            return self._merge("\u0120" + run[1:])
+        # Most runs are a blank, letters, and at times marks: two pieces at most.
+        # Letters are the same in every version of Unicode up to U+024F.
+        word = run.rstrip(string.punctuation)
+        if word[:1] == " " and word[1:].isalpha() and max(word) < "\u0250":
+            ids = self.words.get(word) or self._merge(as_byte_symbols(word))
+            return ids + self.pieces.look_up([run[len(word) :]])[0] if len(word) < len(run) else ids
         if self.ODD.search(run):
             return False
-        # Letters are the same in every version of Unicode up to here.
         if max(run) < "\u0250" and not any(t in run for t in self.special):
             return b"".join(self.pieces.look_up([*map(as_byte_symbols, self.PIECES.findall(run))]))
         return self._encode(run)
