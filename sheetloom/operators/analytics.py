@@ -91,7 +91,8 @@ def shortest_double_text(col: Column) -> Column:
     sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
     plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
     int_digits = F.concat(digits, F.repeat(F.lit("0"), exponent + 1 - F.length(digits)))
-    plain_large = F.concat(sign, int_digits, F.lit(".0"))
+    fraction = F.coalesce(F.nullif(F.substr(digits, exponent + 2), F.lit("")), F.lit("0"))
+    plain_large = F.concat(sign, F.substr(int_digits, F.lit(1), exponent + 1), F.lit("."), fraction)
     py_exp = F.concat(
         mant,
         F.lit("e"),
@@ -103,7 +104,7 @@ def shortest_double_text(col: Column) -> Column:
         F.when(col.isNull(), F.lit(None).cast("string"))
         .when(~is_sci, text)
         .when((exponent >= -4) & (exponent < 0), plain_small)
-        .when((exponent >= 0) & (exponent < 16) & (F.length(digits) <= exponent + 1), plain_large)
+        .when((exponent >= 0) & (exponent < 16), plain_large)
         .otherwise(py_exp)
     )
 

@@ -17,6 +17,7 @@ UNREADABLE = "unreadable"
 MISSING_SHEET = "missing_sheet"
 HEADER_PAST_END = "header_past_end"
 COLUMN_OUT_OF_RANGE = "column_out_of_range"
+ERRORS = (UNREADABLE, MISSING_SHEET, HEADER_PAST_END, COLUMN_OUT_OF_RANGE)
 
 
 def data_rows(grid: DataFrame, spec: LoadSpec) -> DataFrame:
@@ -41,21 +42,25 @@ def spec_range(ranges: DataFrame, spec: LoadSpec) -> DataFrame:
     return rows.select("drop_id", "row_idx", *vals, "bad_col", "bad_text")
 
 
-def all_ranges(grid: DataFrame, specs: list[LoadSpec]) -> DataFrame:
-    """Data rows of every spec's range, one pass over the grid.
+def spec_records(scan: DataFrame, specs: list[LoadSpec]) -> DataFrame:
+    """What loading needs to know of every file and range, in one pass over the scan.
 
-    Columns: ``drop_id``, ``spec`` (struct), ``row_idx``, ``vals`` (range
-    cells in order), ``in_bounds`` (the sheet is wide enough for the range),
-    ``bad_col`` (sheet column of the leftmost integer cell that does not
-    convert, else null) and ``bad_text`` (that cell's text).  Only the range
-    cells are kept, so this is much narrower than the grid.
+    There are two kinds of record.  One for each file and spec has a null
+    ``row_idx``, the structural ``error`` (null when the range can be read) and
+    ``used`` (some sheet of the file has a row).  One for each data row of a
+    range has ``row_idx``, ``vals`` (range cells in order), ``in_bounds`` (the
+    sheet is wide enough for the range), ``bad_col`` (sheet column of the
+    leftmost integer cell that does not convert, else null) and ``bad_text``
+    (that cell's text).  Only the range cells are kept, so this is much
+    narrower than the grid.
     """
-    sheets = sorted({s.sheet for s in specs})
-    matching = F.filter(specs_array(specs), lambda s: s["sheet"] == F.col("sheet"))
+    is_file = F.col("row_idx").isNull()
+    every = specs_array(specs)
+    matching = F.when(is_file, every).otherwise(F.filter(every, lambda s: s["sheet"] == F.col("sheet")))
     rows = (
-        grid.filter(F.col("sheet").isin(*sheets))
-        .select("drop_id", "row_idx", "n_cols", "cells", F.explode(matching).alias("spec"))
-        .filter(F.col("row_idx") > F.col("spec.header_row"))
+        scan.filter(F.col("sheet").isNull() | F.col("sheet").isin(*sorted({s.sheet for s in specs})))
+        .select("drop_id", "row_idx", "n_cols", "cells", "sheets", "error", F.explode(matching).alias("spec"))
+        .filter(is_file | (F.col("row_idx") > F.col("spec.header_row")))
     )
     usecols = F.col("spec.usecols")
     vals = F.transform(usecols, lambda p: F.get(F.col("cells"), p))
@@ -63,8 +68,10 @@ def all_ranges(grid: DataFrame, specs: list[LoadSpec]) -> DataFrame:
         "drop_id",
         "spec",
         "row_idx",
-        vals.alias("vals"),
+        F.when(~is_file, vals).alias("vals"),
         (F.col("n_cols") > F.array_max(usecols)).alias("in_bounds"),
+        F.when(is_file, structural_error(F.col("spec"))).alias("error"),
+        F.when(is_file, F.exists("sheets", lambda s: s["n_rows"] > 0)).alias("used"),
     )
     # Leftmost bad integer position: int_cols in sheet-column order.
     bad_k = F.array_min(
@@ -75,7 +82,7 @@ def all_ranges(grid: DataFrame, specs: list[LoadSpec]) -> DataFrame:
             ),
         )
     )
-    return with_vals.withColumn("_bad", bad_k).select(
+    return with_vals.withColumn("_bad", F.when(~is_file, bad_k)).select(
         "drop_id",
         "spec",
         "row_idx",
@@ -83,9 +90,16 @@ def all_ranges(grid: DataFrame, specs: list[LoadSpec]) -> DataFrame:
         "in_bounds",
         F.col("_bad.col").cast("int").alias("bad_col"),
         F.get(F.col("vals"), F.col("_bad.k"))["text"].alias("bad_text"),
+        "error",
+        "used",
     )
 
 
+def all_ranges(records: DataFrame) -> DataFrame:
+    """The data rows among :func:`spec_records`."""
+    return records.filter(F.col("row_idx").isNotNull()).drop("error", "used")
+
+
 def _sheet_entry(spec_sheet: Column) -> Column:
     return F.get(F.filter(F.col("sheets"), lambda s: s["sheet"] == spec_sheet), 0)
 
@@ -102,19 +116,7 @@ def structural_error(spec: Column) -> Column:
     )
 
 
-def file_spec_pairs(files: DataFrame, specs: list[LoadSpec]) -> DataFrame:
-    """Every file record paired with every spec, with the structural error.
-
-    Columns: ``drop_id``, ``spec`` (struct), ``error`` (null when the range can
-    be read).  Files whose sheets were not decoded count as readable only for
-    the decoded sheets.
-    """
-    return files.select("drop_id", "sheets", "error", F.explode(specs_array(specs)).alias("spec")).select(
-        "drop_id", "spec", structural_error(F.col("spec")).alias("error")
-    )
-
-
-def workbook_errors(files: DataFrame, specs: list[LoadSpec]) -> DataFrame:
+def workbook_errors(records: DataFrame) -> DataFrame:
     """One row per file and spec whose range cannot be read, with the reason.
 
     Checks in order: the file does not open (``unreadable``), no sheet has
@@ -123,42 +125,40 @@ def workbook_errors(files: DataFrame, specs: list[LoadSpec]) -> DataFrame:
     column is at or beyond the sheet's used width (``column_out_of_range``).
     An empty sheet is not an error.
     """
-    return (
-        file_spec_pairs(files, specs)
-        .filter(F.col("error").isNotNull())
-        .select("drop_id", F.col("spec.sheet").alias("sheet"), "error")
+    return records.filter(F.col("row_idx").isNull() & F.col("error").isNotNull()).select(
+        "drop_id", F.col("spec.sheet").alias("sheet"), "error"
     )
 
 
-def header_labels(grid: DataFrame, spec: LoadSpec) -> DataFrame:
-    """Column labels of a range's header row, one row per file and column.
+def header_labels(grid: DataFrame, specs: list[LoadSpec]) -> DataFrame:
+    """Column labels of every range's header row, one row per file, sheet and column.
 
     A blank label becomes ``Unnamed: <col_idx>``; a repeated label gets
     ``.1``, ``.2`` ... in left-to-right order.  Labels are compared exactly.
     The renaming happens within the header row itself, so nothing shuffles.
     """
-    header = grid.filter((F.col("sheet") == F.lit(spec.sheet)) & (F.col("row_idx") == F.lit(spec.header_row)))
-    raw = F.array(
-        *[
-            F.coalesce(
-                F.when(C.kind(C.cell_at("cells", p)) != C.BLANK, F.nullif(C.cell_at("cells", p)["text"], F.lit(""))),
-                F.lit(f"Unnamed: {p}"),
-            )
-            for p in spec.usecols
-        ]
+    matching = F.filter(specs_array(specs), lambda s: (s["sheet"] == F.col("sheet")) & (s["header_row"] == F.col("row_idx")))
+    header = grid.filter(F.col("sheet").isin(*sorted({s.sheet for s in specs}))).select(
+        "drop_id", "sheet", "n_cols", "cells", F.explode(matching).alias("spec")
     )
-    renamed = F.transform(
-        F.col("raw_labels"),
-        lambda x, i: F.when(
-            F.size(F.filter(F.slice(F.col("raw_labels"), 1, i), lambda y: y == x)) == 0, x
-        ).otherwise(F.concat(x, F.lit("."), F.size(F.filter(F.slice(F.col("raw_labels"), 1, i), lambda y: y == x)).cast("string"))),
-    )
-    positions = F.array(*[F.lit(p) for p in spec.usecols])
+
+    def label(position: Column) -> Column:
+        cell = F.get(F.col("cells"), position)
+        text = F.when(C.kind(cell) != C.BLANK, F.nullif(cell["text"], F.lit("")))
+        return F.coalesce(text, F.concat(F.lit("Unnamed: "), position.cast("string")))
+
+    def renamed(x: Column, i: Column) -> Column:
+        earlier = F.size(F.filter(F.slice(F.col("raw_labels"), 1, i), lambda y: y == x))
+        return F.when(earlier == 0, x).otherwise(F.concat(x, F.lit("."), earlier.cast("string")))
+
     return (
-        header.select("drop_id", raw.alias("raw_labels"))
-        .select("drop_id", F.arrays_zip(positions.alias("col_idx"), renamed.alias("label")).alias("z"))
-        .select("drop_id", F.inline("z"))
-        .select("drop_id", F.col("col_idx").cast("int").alias("col_idx"), "label")
+        header.select("drop_id", "sheet", "n_cols", "spec.usecols", F.transform("spec.usecols", label).alias("raw_labels"))
+        .select(
+            "drop_id", "sheet", (F.col("n_cols") > F.array_max("usecols")).alias("in_bounds"),
+            F.arrays_zip(F.col("usecols").alias("col_idx"), F.transform("raw_labels", renamed).alias("label")).alias("z"),
+        )
+        .select("drop_id", "sheet", "in_bounds", F.inline("z"))
+        .select("drop_id", "sheet", "in_bounds", F.col("col_idx").cast("int").alias("col_idx"), "label")
     )
 
 

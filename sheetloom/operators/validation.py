@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetloom.functions import cells as C
-from sheetloom.operators.ranges import file_spec_pairs
-from sheetloom.operators.specs import LoadSpec
+from sheetloom.operators.ranges import ERRORS
 
 BAD_ROW = "bad_row"
 
@@ -59,66 +58,41 @@ def int_cells(ranges: DataFrame) -> DataFrame:
     )
 
 
-def range_counts(ranges: DataFrame) -> DataFrame:
-    """Data and bad row counts per drop and spec (readable ranges only)."""
-    return (
-        readable_ranges(ranges)
-        .groupBy("drop_id", F.col("spec.spec_id").alias("spec_id"))
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count("bad_col").alias("n_bad"),
-            F.min(F.when(F.col("bad_col").isNotNull(), F.col("row_idx"))).alias("first_bad_row"),
-        )
-    )
-
+def spec_status(records: DataFrame) -> DataFrame:
+    """Per drop and spec: structural error, bad-row count and first bad row.
 
-def load_report(files: DataFrame, ranges: DataFrame, specs: list[LoadSpec]) -> DataFrame:
-    """Per drop and spec: structural error, or data, good and bad row counts."""
-    pairs = file_spec_pairs(files, specs).select(
-        "drop_id", F.col("spec.spec_id").alias("spec_id"), F.col("spec.sheet").alias("sheet"), "error"
+    One aggregation over ``ranges.spec_records``, summed up before the shuffle.
+    Columns: ``drop_id``, ``spec_id``, ``sheet``, ``target``, ``header_row``,
+    ``read_order``, ``write_order``, ``used``, ``error``, ``n_rows``, ``n_bad``,
+    ``first_bad_row``, ``valid`` (no structural error and no bad row).
+    """
+    bad = F.col("in_bounds") & F.col("bad_col").isNotNull()
+    # As a number the error fits a hash aggregation; text would need a sort.
+    known = F.array(*map(F.lit, ERRORS))
+    counts = records.groupBy(
+        "drop_id", "spec.spec_id", "spec.sheet", "spec.target", "spec.header_row", "spec.read_order", "spec.write_order"
+    ).agg(
+        F.bool_or("used").alias("used"),
+        F.max(F.array_position(known, F.col("error"))).alias("error"),
+        F.count_if("in_bounds").alias("n_rows"),
+        F.count_if(bad).alias("n_bad"),
+        F.min(F.when(bad, F.col("row_idx"))).alias("first_bad_row"),
     )
-    counts = range_counts(ranges)
-    joined = pairs.join(counts, ["drop_id", "spec_id"], "left")
-    ok = F.col("error").isNull()
-    n_rows = F.when(ok, F.coalesce(F.col("n_rows"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    n_bad = F.when(ok, F.coalesce(F.col("n_bad"), F.lit(0))).otherwise(F.lit(0)).cast("bigint")
-    return joined.select(
-        "drop_id",
-        "sheet",
-        "error",
-        n_rows.alias("n_rows"),
-        (n_rows - n_bad).alias("n_good"),
-        n_bad.alias("n_bad"),
+    return counts.withColumn("valid", F.col("error").isNull() & (F.col("n_bad") == 0)).withColumn(
+        "error", F.get(known, F.col("error").cast("int") - 1)
     )
 
 
-def spec_status(files: DataFrame, ranges: DataFrame, specs: list[LoadSpec]) -> DataFrame:
-    """Per drop and spec: structural error, bad-row count and first bad row.
-
-    Columns: ``drop_id``, ``spec_id``, ``sheet``, ``read_order``,
-    ``write_order``, ``error``, ``n_rows``, ``n_bad``, ``first_bad_row``,
-    ``valid`` (no structural error and no bad row).
-    """
-    pairs = file_spec_pairs(files, specs).select(
-        "drop_id",
-        F.col("spec.spec_id").alias("spec_id"),
-        F.col("spec.sheet").alias("sheet"),
-        F.col("spec.read_order").alias("read_order"),
-        F.col("spec.write_order").alias("write_order"),
-        "error",
-    )
-    joined = pairs.join(range_counts(ranges), ["drop_id", "spec_id"], "left")
-    return joined.select(
+def load_report(status: DataFrame) -> DataFrame:
+    """Per drop and spec: structural error, or data, good and bad row counts."""
+    counted = lambda n: F.when(F.col("error").isNull(), n).otherwise(F.lit(0)).cast("bigint")
+    return status.select(
         "drop_id",
-        "spec_id",
         "sheet",
-        "read_order",
-        "write_order",
         "error",
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        F.coalesce("n_bad", F.lit(0)).cast("bigint").alias("n_bad"),
-        "first_bad_row",
-        (F.col("error").isNull() & (F.coalesce("n_bad", F.lit(0)) == 0)).alias("valid"),
+        counted(F.col("n_rows")).alias("n_rows"),
+        counted(F.col("n_rows") - F.col("n_bad")).alias("n_good"),
+        counted(F.col("n_bad")).alias("n_bad"),
     )
 
 

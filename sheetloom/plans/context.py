@@ -1,10 +1,10 @@
 """Decoded workbooks and the views that the load and report jobs share.
 
-``Workbooks`` decodes the drop table once (persisted, so every job that
-derives several views from it pays for one decode) and exposes the grid, the
-per-file sheet lists, the spec ranges and the per-drop status.  A pipeline
-that runs many jobs over the same drops should instead write the grid once
-(``export_grid``) and build ``Workbooks`` from that table.
+``Workbooks`` exposes the grid of the drop table, the per-file sheet lists, the
+spec ranges and the per-drop status.  The last two come from one pass over the
+decoded files, and only those narrow records are ever persisted.  A pipeline that
+runs many jobs over the same drops should write the scan once
+(``exports.save_scan``) and build ``Workbooks`` from that table.
 """
 
 from __future__ import annotations
@@ -18,14 +18,7 @@ from pyspark.sql import functions as F
 from sheetloom.operators import ranges as R
 from sheetloom.operators import validation as V
 from sheetloom.operators.specs import LoadSpec, read_specs, spec_by_sheet
-from sheetloom.sources.workbooks import (
-    file_records,
-    grid_rows,
-    read_saved_files,
-    read_saved_grid,
-    read_saved_scan,
-    scan_workbooks,
-)
+from sheetloom.sources.workbooks import file_records, grid_rows, read_saved_scan, scan_workbooks
 
 DROP_META = ["drop_id", "path", "modified", "received_at", "length", "sender"]
 
@@ -48,11 +41,9 @@ def spread_files(files: DataFrame, tasks: int | None = None) -> DataFrame:
 class Workbooks:
     """Dropped workbooks, decoded once, with the derived views of the jobs.
 
-    ``cache`` persists the scan, for jobs that read both the file records and
-    the grid (each would otherwise decode the drops again).  ``cache_ranges``
-    persists the range rows, for jobs that derive several views from them; a
-    job that reads only the ranges sets it without ``cache`` and keeps just
-    the narrow range rows.  ``decode_tasks`` sets how many tasks decode.
+    ``cache_ranges`` persists the range records and the status, for jobs that
+    derive several views from them; ``close`` releases them.  ``decode_tasks``
+    sets how many tasks decode.
     """
 
     def __init__(
@@ -60,7 +51,6 @@ class Workbooks:
         drops: DataFrame,
         specs: list[LoadSpec],
         scan: DataFrame | None = None,
-        cache: bool = True,
         cache_ranges: bool = False,
         all_sheets: bool = False,
         files_only: bool = False,
@@ -74,16 +64,13 @@ class Workbooks:
             wanted = None if all_sheets else sorted({s.sheet for s in specs})
             # ``files_only``: jobs that read only the sheet lists and extents.
             scan = scan_workbooks(spread_files(drops, decode_tasks), sheets=wanted, files_only=files_only)
-            if cache:
-                scan = scan.persist(StorageLevel.MEMORY_AND_DISK)
         self.scan = scan
         self.cache_ranges = cache_ranges
 
     def close(self) -> None:
-        """Release the persisted scan and ranges."""
-        self.scan.unpersist()
+        """Release what is persisted."""
         if self.cache_ranges:
-            for view in ("ranges", "status"):
+            for view in ("records", "status"):
                 if view in self.__dict__:
                     self.__dict__[view].unpersist()
 
@@ -92,14 +79,16 @@ class Workbooks:
         cls,
         spark: SparkSession,
         tables_dir: str,
-        cache: bool = True,
         cache_ranges: bool = False,
         all_sheets: bool = False,
         files_only: bool = False,
+        only: tuple[str, ...] | None = None,
     ) -> "Workbooks":
+        """Workbooks of the tables in a folder; ``only`` names the sheets a job loads."""
         drops = read_table(spark, tables_dir, "workbook_drops")
         specs = read_specs(read_table(spark, tables_dir, "load_specs"))
-        return cls(drops, specs, cache=cache, cache_ranges=cache_ranges, all_sheets=all_sheets, files_only=files_only)
+        specs = [s for s in specs if only is None or s.sheet in only]
+        return cls(drops, specs, cache_ranges=cache_ranges, all_sheets=all_sheets, files_only=files_only)
 
     @classmethod
     def from_saved_scan(cls, spark: SparkSession, scan_dir: str, tables_dir: str) -> "Workbooks":
@@ -111,11 +100,7 @@ class Workbooks:
         """
         drops = read_table(spark, tables_dir, "workbook_drops")
         specs = read_specs(read_table(spark, tables_dir, "load_specs"))
-        wb = cls(drops, specs, scan=read_saved_scan(spark, scan_dir))
-        # Read the two halves directly, so neither lists the other's files.
-        wb.grid = grid_rows(read_saved_grid(spark, scan_dir))
-        wb.files = file_records(read_saved_files(spark, scan_dir))
-        return wb
+        return cls(drops, specs, scan=read_saved_scan(spark, scan_dir))
 
     @property
     def spark(self) -> SparkSession:
@@ -137,16 +122,22 @@ class Workbooks:
     def spec(self, sheet: str) -> LoadSpec:
         return spec_by_sheet(self.specs, sheet)
 
+    def _kept(self, view: DataFrame) -> DataFrame:
+        return view.persist(StorageLevel.MEMORY_AND_DISK) if self.cache_ranges else view
+
     @cached_property
+    def records(self) -> DataFrame:
+        """Range rows and structural checks of every spec (see ``ranges.spec_records``)."""
+        return self._kept(R.spec_records(self.scan, self.specs))
+
+    @property
     def errors(self) -> DataFrame:
-        return R.workbook_errors(self.files, self.specs)
+        return R.workbook_errors(self.records)
 
-    @cached_property
+    @property
     def ranges(self) -> DataFrame:
-        """Range rows of every spec; persisted with ``cache_ranges``, for
-        jobs that derive several views from them."""
-        ranges = R.all_ranges(self.grid, self.specs)
-        return ranges.persist(StorageLevel.MEMORY_AND_DISK) if self.cache_ranges else ranges
+        """Range rows of every spec."""
+        return R.all_ranges(self.records)
 
     @cached_property
     def status(self) -> DataFrame:
@@ -155,8 +146,7 @@ class Workbooks:
         One row per drop and spec, so it is persisted along with the ranges:
         load jobs read it for the quarantine, the counts and every append.
         """
-        status = V.spec_status(self.files, self.ranges, self.specs)
-        return status.persist(StorageLevel.MEMORY_AND_DISK) if self.cache_ranges else status
+        return self._kept(V.spec_status(self.records))
 
     @cached_property
     def drop_status(self) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from sheetloom.operators import analytics as A
 from sheetloom.operators import validation as V
-from sheetloom.plans.context import Workbooks
-from sheetloom.sources.workbooks import file_records, grid_rows, public_cells
+from sheetloom.plans.context import Workbooks, spread_files
+from sheetloom.sources.workbooks import grid_rows, public_cells, scan_workbooks
 
 
-def export_grid(wb: Workbooks, path: str) -> DataFrame:
+def export_grid(drops: DataFrame, path: str) -> DataFrame:
     """Write the decoded grid of all drops as parquet partitioned by sheet.
 
     Each grid row carries its drop's path and arrival time.  A rerun replaces
@@ -21,15 +21,14 @@ def export_grid(wb: Workbooks, path: str) -> DataFrame:
     again, with the sheet filter pruning partitions.  Returns the table read
     back.
     """
-    grid = wb.grid.select("drop_id", "sheet", "row_idx", public_cells(F.col("cells")).alias("cells"))
-    rows = grid.join(wb.meta.select("drop_id", "path", "received_at"), "drop_id")
+    grid = grid_rows(scan_workbooks(spread_files(drops), keep=("path", "received_at")))
     (
-        rows.select("drop_id", "path", "received_at", "sheet", "row_idx", "cells")
+        grid.select("drop_id", "path", "received_at", "sheet", "row_idx", public_cells(F.col("cells")).alias("cells"))
         .write.mode("overwrite")
         .partitionBy("sheet")
         .parquet(path)
     )
-    return wb.spark.read.parquet(path).select("drop_id", "path", "received_at", "sheet", "row_idx", "cells")
+    return drops.sparkSession.read.parquet(path).select("drop_id", "path", "received_at", "sheet", "row_idx", "cells")
 
 
 def save_scan(wb: Workbooks, path: str) -> None:
@@ -37,14 +36,11 @@ def save_scan(wb: Workbooks, path: str) -> None:
 
     Unlike ``export_grid`` this keeps everything the range jobs use: cached
     and raw cell values, formulas, sheet extents, and one file record per
-    drop (its sheet list or its error).  Grid rows go to ``<path>/grid``,
-    partitioned by sheet so a range job reads only its sheet's folder; file
-    records go to ``<path>/files``.  A rerun replaces both.
+    drop (its sheet list or its error).  One pass writes all of it, partitioned
+    by sheet so a range job reads only its sheet's folder.  A rerun replaces it.
     ``read_saved_scan`` (and ``Workbooks.from_saved_scan``) read them back.
     """
-    base = path.rstrip("/")
-    grid_rows(wb.scan).write.mode("overwrite").partitionBy("sheet").parquet(f"{base}/grid")
-    file_records(wb.scan).write.mode("overwrite").parquet(f"{base}/files")
+    wb.scan.write.mode("overwrite").partitionBy("sheet").parquet(path)
 
 
 def quarantine_bad_rows(wb: Workbooks, path: str) -> DataFrame:

@@ -25,22 +25,18 @@ from sheetloom.sources.targets import PathTarget, target_schema_rows
 from sheetloom.sources.workbooks import public_cells
 
 
-def _workbooks(spark: SparkSession, tables_dir: str) -> Workbooks:
-    return _wb(spark, tables_dir)
-
-
 # --- decoding -------------------------------------------------------------
 
 
 def xlsx_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid rows of every readable drop: one row per sheet row, all sheets."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False, all_sheets=True)
+    wb = Workbooks.from_tables(spark, tables_dir, all_sheets=True)
     return wb.grid.select("drop_id", "sheet", "row_idx", public_cells(F.col("cells")).alias("cells"))
 
 
 def sheet_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each readable drop's sheets in workbook order, with used height and width."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False, all_sheets=True, files_only=True)
+    wb = Workbooks.from_tables(spark, tables_dir, all_sheets=True, files_only=True)
     return (
         wb.files.filter(F.col("sheets").isNotNull())
         .select("drop_id", F.inline("sheets"))
@@ -50,7 +46,7 @@ def sheet_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sheet_select(spark: SparkSession, tables_dir: str, sheet: str = "highage") -> DataFrame:
     """Drops having a sheet named exactly ``sheet``, with its grid row count."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False, all_sheets=True, files_only=True)
+    wb = Workbooks.from_tables(spark, tables_dir, all_sheets=True, files_only=True)
     entry = F.get(F.filter(F.col("sheets"), lambda s: s["sheet"] == F.lit(sheet)), 0)
     return wb.files.select("drop_id", entry.alias("e")).filter(F.col("e").isNotNull()).select(
         "drop_id", F.col("e.n_rows").alias("n_rows")
@@ -62,32 +58,32 @@ def sheet_select(spark: SparkSession, tables_dir: str, sheet: str = "highage") -
 
 def header_offset(spark: SparkSession, tables_dir: str, sheet: str = "pro_list") -> DataFrame:
     """Data rows of a range: every sheet row after its header row, per drop."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir, only=(sheet,))
     rows = R.data_rows(wb.grid, wb.spec(sheet))
     return rows.select("drop_id", "row_idx", C.cell_at("cells", 0)["text"].alias("source_key"))
 
 
 def header_labels(spark: SparkSession, tables_dir: str, sheet: str = "highage") -> DataFrame:
     """Column labels of a range per drop, blank and repeated labels renamed."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
-    return R.header_labels(wb.grid, wb.spec(sheet))
+    wb = Workbooks.from_tables(spark, tables_dir, only=(sheet,))
+    return R.header_labels(wb.grid, wb.specs).select("drop_id", "col_idx", "label")
 
 
 def column_select(spark: SparkSession, tables_dir: str, sheet: str = "highage", positions=(4, 5)) -> DataFrame:
     """Raw cell text of sheet positions for every data row of a range."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir, only=(sheet,))
     return R.column_texts(wb.grid, wb.spec(sheet), list(positions))
 
 
 def workbook_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each drop and range that cannot be read, with the first failing check."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False, files_only=True)
+    wb = Workbooks.from_tables(spark, tables_dir, files_only=True)
     return wb.errors
 
 
 def null_markers(spark: SparkSession, tables_dir: str, sheet: str = "pro_list") -> DataFrame:
     """First range column with blanks, errors and marker texts as nulls."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir, only=(sheet,))
     spec = wb.spec(sheet)
     rows = R.data_rows(wb.grid, spec)
     return rows.select("drop_id", "row_idx", C.marker_text(C.cell_at("cells", spec.usecols[0])).alias("c0"))
@@ -95,61 +91,61 @@ def null_markers(spark: SparkSession, tables_dir: str, sheet: str = "pro_list")
 
 def int_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every integer-column cell converted by truncation, null when bad."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir)
     return V.int_cells(wb.ranges)
 
 
 def bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Range rows that cannot load: leftmost bad integer cell and its text."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir)
     return V.bad_rows(wb.ranges)
 
 
 def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop and range: data, good and bad rows, or the structural error."""
-    wb = _workbooks(spark, tables_dir)
-    return V.load_report(wb.files, wb.ranges, wb.specs)
+    wb = _wb(spark, tables_dir)
+    return V.load_report(wb.status)
 
 
 def load_report_from_saved_scan(spark: SparkSession, scan_dir: str, tables_dir: str) -> DataFrame:
     """``load_report`` over a scan saved by ``exports.save_scan``: no decoding."""
     wb = Workbooks.from_saved_scan(spark, scan_dir, tables_dir)
-    return V.load_report(wb.files, wb.ranges, wb.specs)
+    return V.load_report(wb.status)
 
 
 def cell_kind_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cells of each kind in every range column across all drops."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir)
     return P.cell_kind_census(wb.ranges)
 
 
 def formula_without_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Formula cells in range data rows that carry no cached value."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir)
     return P.formulas_without_cache(wb.grid, wb.specs)
 
 
 def typed_text(spark: SparkSession, tables_dir: str, sheet: str = "discount") -> DataFrame:
     """Text of the first and double of the third range column, bad rows included."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir, only=(sheet,))
     return P.typed_values(wb.spec_rows(wb.spec(sheet), valid_only=False), 0, 2)
 
 
 def infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One type per range column from all values across all drops."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir)
     return P.infer_types(wb.ranges, wb.specs)
 
 
 def reference_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file column dtypes as a single-file spreadsheet reader infers them."""
-    wb = Workbooks.from_tables(spark, tables_dir, cache=False)
+    wb = Workbooks.from_tables(spark, tables_dir)
     return P.reader_dtypes(wb.ranges)
 
 
 def bind_positional(spark: SparkSession, tables_dir: str, sheet: str = "highage") -> DataFrame:
     """Good range rows shaped into the target's columns by position."""
-    wb = _workbooks(spark, tables_dir)
+    wb = _wb(spark, tables_dir, only=(sheet,))
     spec = wb.spec(sheet)
     target = PathTarget(spark, f"{tables_dir.rstrip('/')}/{spec.target}.parquet", spec.target)
     fields = target.columns()
@@ -196,15 +192,15 @@ def _target_path(wb: Workbooks, name: str) -> str:
     return f"{wb.tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _wb(spark: SparkSession, tables_dir: str, cache: bool = True, cache_ranges: bool = False) -> Workbooks:
-    wb = Workbooks.from_tables(spark, tables_dir, cache=cache, cache_ranges=cache_ranges)
+def _wb(spark: SparkSession, tables_dir: str, cache_ranges: bool = False, only: tuple[str, ...] | None = None) -> Workbooks:
+    wb = Workbooks.from_tables(spark, tables_dir, cache_ranges=cache_ranges, only=only)
     wb.tables_dir = tables_dir
     return wb
 
 
 def version_diff(spark: SparkSession, tables_dir: str, sheet: str = "discount") -> DataFrame:
     """Rows added and removed between consecutive valid versions of each path."""
-    wb = _wb(spark, tables_dir, cache_ranges=True)
+    wb = _wb(spark, tables_dir, cache_ranges=True, only=(sheet,))
     spec = wb.spec(sheet)
     bound = _valid_bound(wb, sheet)
     value_cols = [c for c in bound.columns if c not in ("drop_id", "row_idx")]
@@ -216,12 +212,8 @@ def version_diff(spark: SparkSession, tables_dir: str, sheet: str = "discount")
 def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header labels that change between consecutive versions of a path."""
     wb = _wb(spark, tables_dir)
-    ok = wb.status.filter(F.col("error").isNull()).select("drop_id", "sheet")
-    labels = None
-    for spec in wb.specs:
-        one = R.header_labels(wb.grid, spec).withColumn("sheet", F.lit(spec.sheet))
-        labels = one if labels is None else labels.unionByName(one)
-    labels = labels.join(ok, ["drop_id", "sheet"], "left_semi")
+    # A few labels for each drop, read several times.
+    labels = R.header_labels(wb.grid, wb.specs).where("in_bounds").drop("in_bounds").persist()
     return VS.header_drift(labels, wb.meta)
 
 
@@ -256,30 +248,14 @@ def valid_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     error anywhere in the drop writes nothing (all reads come first).  All
     sheets are decoded: a drop counts if any of them has a row.
     """
-    wb = Workbooks.from_tables(spark, tables_dir, cache_ranges=True, all_sheets=True)
-    header = F.element_at(
-        F.create_map(*[x for s in wb.specs for x in (F.lit(s.spec_id), F.lit(s.header_row))]), F.col("spec_id")
-    )
-    target = F.element_at(
-        F.create_map(*[x for s in wb.specs for x in (F.lit(s.spec_id), F.lit(s.target))]), F.col("spec_id")
-    )
-    status = wb.status.withColumn(
-        "prefix",
-        F.when(F.col("first_bad_row").isNull(), F.col("n_rows")).otherwise(F.col("first_bad_row") - header - 1),
-    )
-    w = Window.partitionBy("drop_id")
-    before = Window.partitionBy("drop_id").orderBy("write_order").rowsBetween(Window.unboundedPreceding, -1)
-    status = (
-        status.withColumn("any_error", F.max(F.col("error").isNotNull()).over(w))
-        .withColumn("stopped", F.coalesce(F.max(F.col("n_bad") > 0).over(before), F.lit(False)))
-    )
-    n = F.when(F.col("any_error") | F.col("stopped"), F.lit(0)).otherwise(F.col("prefix"))
-    readable = wb.files.filter(
-        F.col("error").isNull() & F.exists("sheets", lambda s: s["n_rows"] > 0)
-    ).select("drop_id")
-    return status.join(readable, "drop_id", "left_semi").select(
-        "drop_id", target.alias("target"), n.cast("bigint").alias("n_rows")
-    )
+    wb = Workbooks.from_tables(spark, tables_dir, all_sheets=True)
+    whole_drop = Window.partitionBy("drop_id")
+    before = whole_drop.orderBy("write_order").rowsBetween(Window.unboundedPreceding, -1)
+    any_error = F.max(F.col("error").isNotNull()).over(whole_drop)
+    stopped = F.coalesce(F.max(F.col("n_bad") > 0).over(before), F.lit(False))
+    prefix = F.coalesce(F.col("first_bad_row") - F.col("header_row") - 1, F.col("n_rows"))
+    n_rows = F.when(any_error | stopped, F.lit(0)).otherwise(prefix)
+    return wb.status.where("used").select("drop_id", "target", n_rows.cast("bigint").alias("n_rows"))
 
 
 def product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +274,7 @@ def product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discount_with_max_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loadable discount row with the largest max_age its own workbook gives."""
-    wb = _wb(spark, tables_dir, cache=False, cache_ranges=True)
+    wb = _wb(spark, tables_dir, cache_ranges=True, only=("discount", "highage"))
     left = _valid_bound(wb, "discount").select("drop_id", "row_idx", "prod_code", "term")
     right = _valid_bound(wb, "highage").select("drop_id", "prod_code", "term", "max_age")
     out = A.match_max(left, right, ["drop_id", "prod_code", "term"], "max_age", "max_age")
@@ -307,7 +283,7 @@ def discount_with_max_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every loadable product code with the first and last workbook carrying it."""
-    wb = _wb(spark, tables_dir, cache=False, cache_ranges=True)
+    wb = _wb(spark, tables_dir, cache_ranges=True, only=("discount", "highage"))
     rows = _valid_bound(wb, "discount").select("drop_id", "prod_code").unionByName(
         _valid_bound(wb, "highage").select("drop_id", "prod_code")
     )
@@ -317,14 +293,14 @@ def product_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, nulls, distinct values, min and max of every target-bound column."""
-    wb = _wb(spark, tables_dir, cache=False, cache_ranges=True)
+    wb = _wb(spark, tables_dir, cache_ranges=True)
     tables = {s.target: _valid_bound(wb, s.sheet, keep=()) for s in wb.specs}
     return A.column_profile(tables)
 
 
 def distinct_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct product codes in the discount range per workbook path."""
-    wb = _wb(spark, tables_dir, cache=False)
+    wb = _wb(spark, tables_dir, only=("discount",))
     rows = wb.spec_rows(wb.spec("discount"), valid_only=False).select("drop_id", C.typed_code(F.col("v0")).alias("code"))
     rows = rows.join(wb.meta.select("drop_id", "path"), "drop_id")
     return A.approx_distinct_per_group(rows, "path", "code").select(
@@ -334,6 +310,6 @@ def distinct_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile discount rate per term."""
-    wb = _wb(spark, tables_dir, cache=False, cache_ranges=True)
+    wb = _wb(spark, tables_dir, cache_ranges=True, only=("discount",))
     rows = _valid_bound(wb, "discount", keep=())
     return A.approx_quantiles(rows, "term", "disc_rate")

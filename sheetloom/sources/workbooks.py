@@ -108,7 +108,9 @@ class CorruptWorkbookError(RuntimeError):
 class _BatchBuilder:
     """Accumulates scan records column by column and emits Arrow batches."""
 
-    def __init__(self):
+    def __init__(self, kept: list[pa.Field]):
+        self.kept_fields = kept
+        self.of_file = ()
         self._reset()
 
     def _reset(self):
@@ -119,9 +121,11 @@ class _BatchBuilder:
         self.formula_offsets, self.formula_cols, self.formula_texts = [0], [], []
         self.formula_valid = []
         self.sheets = []
+        self.kept = []
 
     def add_row(self, drop_id, sheet, sheet_pos, row_idx, cells, formulas, n_rows, n_cols):
         self.n += 1
+        self.kept.append(self.of_file)
         self.drop_id.append(drop_id)
         self.sheet.append(sheet)
         self.sheet_pos.append(sheet_pos)
@@ -149,6 +153,7 @@ class _BatchBuilder:
 
     def add_file(self, drop_id, sheets, error):
         self.n += 1
+        self.kept.append(self.of_file)
         self.drop_id.append(drop_id)
         for col in (self.sheet, self.sheet_pos, self.row_idx, self.n_rows, self.n_cols):
             col.append(None)
@@ -190,24 +195,27 @@ class _BatchBuilder:
                 pa.array(self.n_cols, pa.int32()),
                 pa.array(self.sheets, pa.list_(_ARROW_SHEET)),
                 pa.array(self.error, pa.string()),
+                *[pa.array(values, f.type) for f, values in zip(self.kept_fields, zip(*self.kept))],
             ],
-            schema=_ARROW_SCHEMA,
+            schema=pa.schema([*_ARROW_SCHEMA, *self.kept_fields]),
         )
         self._reset()
         return batch
 
 
-def _decoder(wanted_sheets, fail_on_corrupt, files_only=False):
+def _decoder(wanted_sheets, fail_on_corrupt, files_only=False, keep=()):
     wanted = frozenset(wanted_sheets) if wanted_sheets else None
 
     def decode_batches(batches):
-        out = _BatchBuilder()
+        out = None
         for batch in batches:
+            out = out or _BatchBuilder([batch.schema.field(name) for name in keep])
             ids = batch.column("drop_id").to_pylist()
             contents = batch.column("content")
             paths = batch.column("path").to_pylist() if "path" in batch.schema.names else [None] * len(ids)
             for i, drop_id in enumerate(ids):
                 content = contents[i].as_py()
+                out.of_file = tuple(batch.column(name)[i].as_py() for name in keep)
                 try:
                     if content is None:
                         raise xlsx.WorkbookError("no content")
@@ -237,14 +245,18 @@ def _decoder(wanted_sheets, fail_on_corrupt, files_only=False):
                 del content
                 if out.full():
                     yield out.flush()
-        if out.n:
+        if out and out.n:
             yield out.flush()
 
     return decode_batches
 
 
 def scan_workbooks(
-    files: DataFrame, sheets: list[str] | None = None, fail_on_corrupt: bool = False, files_only: bool = False
+    files: DataFrame,
+    sheets: list[str] | None = None,
+    fail_on_corrupt: bool = False,
+    files_only: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Decode each workbook of ``files`` into scan records (see module doc).
 
@@ -255,14 +267,16 @@ def scan_workbooks(
     with an error naming its path; otherwise it yields a file record with
     ``error`` set.  With ``files_only`` only the file records are emitted
     (sheets are still parsed for their extents), for jobs that check or list
-    sheets without reading cells.
+    sheets without reading cells.  The columns of ``files`` that ``keep`` names
+    are repeated on each record, which spares a join with the decoded rows.
     """
     # The decoder travels with the task by value, so executors need not have
     # this package installed.
     cloudpickle.register_pickle_by_value(xlsx)
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cols = ["drop_id", "content"] + (["path"] if "path" in files.columns else [])
-    return files.select(*cols).mapInArrow(_decoder(sheets, fail_on_corrupt, files_only), SCAN_SCHEMA)
+    cols = dict.fromkeys(["drop_id", "content", *(["path"] if "path" in files.columns else []), *keep])
+    schema = T.StructType([*SCAN_SCHEMA.fields, *(files.schema[name] for name in keep)])
+    return files.select(*cols).mapInArrow(_decoder(sheets, fail_on_corrupt, files_only, keep), schema)
 
 
 def grid_rows(scan: DataFrame) -> DataFrame:
@@ -275,32 +289,13 @@ def file_records(scan: DataFrame) -> DataFrame:
     return scan.filter(F.col("row_idx").isNull()).select("drop_id", "sheets", "error")
 
 
-def _scan_shaped(df: DataFrame) -> DataFrame:
-    return df.select(
-        *[
-            (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-            for f in SCAN_SCHEMA.fields
-        ]
-    )
-
-
-def read_saved_grid(spark: SparkSession, path: str) -> DataFrame:
-    """Grid rows of a scan written by ``plans.exports.save_scan``.
+def read_saved_scan(spark: SparkSession, path: str) -> DataFrame:
+    """A scan written by ``plans.exports.save_scan``, as ``scan_workbooks`` gives it.
 
-    The folder is partitioned by sheet, so a sheet filter prunes it to that
-    sheet's files.
+    The folder is partitioned by sheet, null for file records, so a filter on
+    the sheet prunes it to that sheet's files.
     """
-    return _scan_shaped(spark.read.parquet(f"{path.rstrip('/')}/grid"))
-
-
-def read_saved_files(spark: SparkSession, path: str) -> DataFrame:
-    """File records of a scan written by ``plans.exports.save_scan``."""
-    return _scan_shaped(spark.read.parquet(f"{path.rstrip('/')}/files"))
-
-
-def read_saved_scan(spark: SparkSession, path: str) -> DataFrame:
-    """A saved scan in the shape ``scan_workbooks`` gives: grid rows and file records."""
-    return read_saved_grid(spark, path).unionByName(read_saved_files(spark, path))
+    return spark.read.schema(SCAN_SCHEMA).parquet(path).select(*SCAN_SCHEMA.names)
 
 
 def public_cells(cells: Column) -> Column:

@@ -425,17 +425,26 @@ class Workbook:
             raise WorkbookError(f"{part}: {type(exc).__name__}: {exc}") from exc
 
 
+    def check(self, part: str) -> None:
+        """Fail if the bytes of a sheet are damaged, without parsing them."""
+        try:
+            self._zip.read(_find_part(self._zip, part) or part)
+        except Exception as exc:
+            raise WorkbookError(f"{part}: {type(exc).__name__}: {exc}") from exc
+
+
 def decode(content: bytes, sheets: frozenset[str] | None = None):
     """Decode a whole workbook.
 
     Returns ``[(sheet_name, sheet_pos, SheetData or None)]`` in workbook order;
     sheets outside ``sheets`` (when given) are listed with ``None`` data and
     their extent left unknown.  Raises ``WorkbookError`` when the bytes do not
-    open as a workbook or a wanted sheet part is corrupt.
+    open as a workbook, a sheet's bytes are damaged, wanted or not, or a wanted
+    sheet does not parse.
     """
     book = Workbook(content)
     out = []
     for pos, (name, part) in zip(book.positions, book.sheets):
-        data = book.sheet(part) if sheets is None or name in sheets else None
+        data = book.sheet(part) if sheets is None or name in sheets else book.check(part)
         out.append((name, pos, data))
     return out

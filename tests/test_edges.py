@@ -49,7 +49,7 @@ def test_an_empty_newer_version_replaces_rows(spark, scratch):
     drops = drops_frame(spark, [book(), book(clear)], paths={0: "a.xlsx", 1: "a.xlsx"})
     counts = []
     for drop_id in (1000, 1001, 1000):
-        wb = Workbooks(drops.where(F.col("drop_id") == drop_id), specs(), cache=False)
+        wb = Workbooks(drops.where(F.col("drop_id") == drop_id), specs())
         counts.append(loads.merge_current_versions(spark, loads.latest_valid_rows(wb, spec, fields), current).count())
     assert counts == [2, 0, 0]
 
@@ -91,7 +91,7 @@ def test_only_a_missing_path_counts_as_no_table(spark, scratch):
 def test_workbooks_are_built_without_running_a_job(spark, scratch):
     drops = drops_frame(spark, [book()]).groupBy("drop_id").agg(F.first("content").alias("content"))
     spark.sparkContext.setJobGroup("building", "")
-    Workbooks(drops, specs(), cache=False)
+    Workbooks(drops, specs())
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("building")
     spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 

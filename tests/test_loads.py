@@ -141,7 +141,7 @@ def test_clean_drops_prefix_and_report(spark, scratch):
     assert q == [(1001, "bad_row"), (1002, "bad_row")]
     bad = sorted(tuple(r) for r in V.bad_rows(wb.ranges).collect())
     assert bad == [(1001, "discount", 5, 8, None), (1002, "highage", 5, 6, None)]
-    report = {(r["drop_id"], r["sheet"]): (r["n_rows"], r["n_good"], r["n_bad"]) for r in V.load_report(wb.files, wb.ranges, wb.specs).collect()}
+    report = {(r["drop_id"], r["sheet"]): (r["n_rows"], r["n_good"], r["n_bad"]) for r in V.load_report(wb.status).collect()}
     assert report[(1001, "discount")] == (3, 2, 1)
     assert report[(1000, "pro_list")] == (3, 3, 0)
 

@@ -26,7 +26,7 @@ def test_saved_scan_reproduces_report_and_ranges(spark, data_root, scratch, fold
     assert same_rows(decoded.grid, saved.grid)
     assert same_rows(decoded.ranges, saved.ranges)
     assert same_rows(
-        V.load_report(decoded.files, decoded.ranges, decoded.specs),
+        V.load_report(decoded.status),
         load_report_from_saved_scan(spark, f"{scratch}/scan", tables),
     )
     decoded.close()
@@ -50,7 +50,7 @@ def test_saved_grid_prunes_to_the_range_sheet(spark, data_root, scratch):
     saved = Workbooks.from_saved_scan(spark, f"{scratch}/scan", tables)
     plan = saved.spec_rows(saved.spec("highage"))._jdf.queryExecution().executedPlan().toString()
     scans = re.findall(r"FileScan parquet [^\n]*", plan)
-    grid_scans = [s for s in scans if "/scan/grid" in s]
+    grid_scans = [s for s in scans if "/scan]" in s]
     assert grid_scans
     assert all(re.search(r"PartitionFilters: \[[^\]]*highage", s) for s in grid_scans)
     wb.close()

@@ -18,8 +18,8 @@ def listed(wb):
 
 def test_spec_sheets_only_by_default(spark):
     drops = drops_frame(spark, [build_workbook(golden_sheets())])
-    ranges_only = Workbooks(drops, specs(), cache=False)
-    everything = Workbooks(drops, specs(), cache=False, all_sheets=True)
+    ranges_only = Workbooks(drops, specs())
+    everything = Workbooks(drops, specs(), all_sheets=True)
 
     assert set(sheet_rows(ranges_only)) == {"discount", "highage", "pro_list"}
     assert "notes" in sheet_rows(everything)
