@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BLANK = "blank"
 NUMBER = "number"
@@ -123,8 +124,8 @@ def typed_code(cell: Column) -> Column:
     ).otherwise(cell["text"])
 
 
-def typed_rate(cell: Column) -> Column:
-    """Value a double target column receives from a cell.
+def typed_rate(cell: Column, data_type: str | T.DataType = "double") -> Column:
+    """Value a double or decimal target column receives from a cell.
 
     Number cells give their number whatever their display format (a date
     shown as a date still gives its serial); text that is a decimal number
@@ -133,9 +134,9 @@ def typed_rate(cell: Column) -> Column:
     k = kind(cell)
     trimmed = ascii_trim(cell["text"])
     return (
-        F.when(k == NUMBER, cell["text"].try_cast("double"))
-        .when(k == DATETIME, F.coalesce(cell["raw"], cell["text"]).try_cast("double"))
-        .when((k == STRING) & trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+        F.when(k == NUMBER, cell["text"].try_cast(data_type))
+        .when(k == DATETIME, F.coalesce(cell["raw"], cell["text"]).try_cast(data_type))
+        .when((k == STRING) & trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast(data_type))
     )
 
 

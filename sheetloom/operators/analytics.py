@@ -139,12 +139,15 @@ def codes_missing_from_list(codes: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def first_seen(rows: DataFrame) -> DataFrame:
-    """Per code: first and last modified of drops carrying it, drops and rows."""
+    """Per code: first and last modified of drops carrying it, drops and rows.
+
+    ``rows`` has one row for each drop and code, with its ``count`` of rows.
+    """
     return rows.filter(F.col("prod_code").isNotNull()).groupBy("prod_code").agg(
         F.min("modified").alias("first_modified"),
         F.max("modified").alias("last_modified"),
-        F.count_distinct("drop_id").alias("n_drops"),
-        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.lit(1)).alias("n_drops"),
+        F.sum("count").alias("n_rows"),
     )
 
 

@@ -29,7 +29,9 @@ def convert_cell(cell: Column, data_type: T.DataType, integer: bool) -> Column:
     """Value of one cell for a target column of ``data_type``."""
     if integer or isinstance(data_type, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
         value = C.int_value(cell)
-    elif isinstance(data_type, (T.DoubleType, T.FloatType, T.DecimalType)):
+    elif isinstance(data_type, T.DecimalType):
+        value = C.typed_rate(cell, data_type)  # a double would lose digits
+    elif isinstance(data_type, (T.DoubleType, T.FloatType)):
         value = C.typed_rate(cell)
     elif isinstance(data_type, T.BooleanType):
         value = C.typed_bool(cell)

@@ -287,7 +287,8 @@ def product_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = _valid_bound(wb, "discount").select("drop_id", "prod_code").unionByName(
         _valid_bound(wb, "highage").select("drop_id", "prod_code")
     )
-    rows = rows.join(wb.meta.select("drop_id", "modified"), "drop_id")
+    # Counted before the join, so that it meets each code of a drop once.
+    rows = rows.groupBy("drop_id", "prod_code").count().join(wb.meta.select("drop_id", "modified"), "drop_id")
     return A.first_seen(rows).select("prod_code", "first_modified", "last_modified", "n_drops", "n_rows")
 
 

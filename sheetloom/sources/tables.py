@@ -18,3 +18,14 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def replace_buckets(rows: DataFrame, path: str) -> None:
+    """Replace the folders of all values of ``bucket`` that ``rows`` has.
+
+    The rows may come from the table itself, so they are checkpointed first.
+    Rows of one bucket meet in few tasks, and so in few files; a bucket with
+    very many rows is split again.
+    """
+    rows = rows.hint("rebalance", "bucket").checkpoint(eager=True)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)

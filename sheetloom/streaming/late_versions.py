@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sheetloom.sources.tables import read_if_exists
+from sheetloom.sources.tables import read_if_exists, replace_buckets
 
 STATUS_SCHEMA = "drop_id bigint, path string, newer_drop_id bigint, lag_seconds bigint, beyond_watermark boolean"
 
@@ -169,8 +169,7 @@ def stream_late_drops(stream: DataFrame, table_path: str, checkpoint: str, delay
             touched = rows.select("bucket").distinct()
             kept = current.join(touched, "bucket", "left_semi").join(rows.select("drop_id"), "drop_id", "left_anti")
             rows = kept.select(*rows.columns).unionByName(rows)
-        rows = rows.checkpoint(eager=True)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(table_path)
+        replace_buckets(rows, table_path)
 
     query = (
         updates.writeStream.outputMode("update")

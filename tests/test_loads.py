@@ -120,7 +120,7 @@ def test_notes_below_data_and_labels(spark):
     names = [r[0] for r in wb.spec_rows(wb.spec("pro_list"), valid_only=False).orderBy("row_idx").select(
         F.col("v0.text")).collect()]
     assert names == ["A01", "A01", "O'Neil & Co", None, None]
-    labels = sorted(tuple(r) for r in R.header_labels(wb.grid, wb.spec("highage")).collect())
+    labels = sorted(tuple(r) for r in R.header_labels(wb.grid, [wb.spec("highage")]).select("drop_id", "col_idx", "label").collect())
     assert labels == [(1000, 4, "x"), (1000, 5, "Unnamed: 5"), (1000, 6, "x.1")]
 
 
