@@ -1,5 +1,8 @@
 """Range jobs decode only the specs' sheets; inventory jobs decode all."""
 
+import io
+import zipfile
+
 from pyspark.sql import functions as F
 
 from conftest import drops_frame, specs
@@ -31,3 +34,16 @@ def test_spec_sheets_only_by_default(spark):
         assert sheet_rows(ranges_only)[name] == sheet_rows(everything)[name]
     assert ranges_only.ranges.exceptAll(everything.ranges).count() == 0
     assert everything.ranges.exceptAll(ranges_only.ranges).count() == 0
+
+
+def test_damage_in_any_sheet_makes_the_file_unreadable(spark):
+    content = bytearray(build_workbook(golden_sheets()))
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        part = book.getinfo("xl/worksheets/sheet4.xml")  # the notes, which no range needs
+    # Deliberately corrupted for the test.
+    content[part.header_offset + 30 + len(part.filename) + part.compress_size // 2] ^= 0xFF
+    drops = drops_frame(spark, [bytes(content)])
+    for all_sheets in (False, True):
+        wb = Workbooks(drops, specs(), all_sheets=all_sheets)
+        assert {r["error"] for r in wb.errors.collect()} == {"unreadable"}
+        assert wb.grid.count() == 0
