@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import drops_frame, specs
+from drop_tables import drops_frame, specs
 from sheetloom.functions import cells as C
 from sheetloom.plans import jobs, loads
 from sheetloom.plans.context import Workbooks

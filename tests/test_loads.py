@@ -4,7 +4,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import drops_frame, specs
+from drop_tables import drops_frame, specs
 from sheetloom.operators import ranges as R
 from sheetloom.operators import validation as V
 from sheetloom.plans import loads

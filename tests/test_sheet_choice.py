@@ -5,7 +5,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from conftest import drops_frame, specs
+from drop_tables import drops_frame, specs
 from sheetloom.plans.context import Workbooks
 from workbook_builder import build_workbook, golden_sheets
 
