@@ -159,7 +159,8 @@ def mix_sources(
     ]
     kind = placed.schema["members"].dataType.simpleString()
     plan = spark.createDataFrame(choice, f"members {kind}, class int, whole int, steps int")
-    copied = F.col("whole") + (F.col("step") < F.col("steps")).cast("int")
+    # Texts without words share a size class with texts of one word.
+    copied = F.when(F.col("size") > 0, F.col("whole") + (F.col("step") < F.col("steps")).cast("int")).otherwise(0)
     mixed = placed.join(plan, ["members", "class"]).select("row", "members", "size", copied.alias("copies"))
     source = placed.schema["members"].dataType.elementType.simpleString()
     quotas = spark.createDataFrame(list(zip(sources, sizes, map(float, targets))), f"source {source}, source_size long, target double")
