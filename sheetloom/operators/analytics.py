@@ -151,10 +151,20 @@ def first_seen(rows: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_per_group(rows: DataFrame, group: str, value: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null values per group, exact row count."""
-    return rows.groupBy(group).agg(
-        F.approx_count_distinct(value, rsd).alias("n_codes"), F.count(F.lit(1)).alias("n_rows")
+def approx_distinct_per_group(
+    rows: DataFrame, members: DataFrame, member: str, group: str, value: str, precision: int = 14
+) -> DataFrame:
+    """HyperLogLog estimate of distinct non-null values per group, exact row count.
+
+    ``members`` gives each ``member`` its ``group``.  Rows become one sketch for
+    each member first, so the join and the merge move sketches, not rows.  The
+    standard error is about 1 / sqrt(2 ** precision).
+    """
+    sketches = rows.groupBy(member).agg(
+        F.hll_sketch_agg(value, precision).alias("sketch"), F.count(F.lit(1)).alias("n_rows")
+    )
+    return sketches.join(members, member).groupBy(group).agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("n_codes"), F.sum("n_rows").alias("n_rows")
     )
 
 

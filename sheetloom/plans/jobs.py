@@ -303,10 +303,7 @@ def distinct_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct product codes in the discount range per workbook path."""
     wb = _wb(spark, tables_dir, only=("discount",))
     rows = wb.spec_rows(wb.spec("discount"), valid_only=False).select("drop_id", C.typed_code(F.col("v0")).alias("code"))
-    rows = rows.join(wb.meta.select("drop_id", "path"), "drop_id")
-    return A.approx_distinct_per_group(rows, "path", "code").select(
-        "path", F.col("n_codes").cast("bigint").alias("n_codes"), "n_rows"
-    )
+    return A.approx_distinct_per_group(rows, wb.meta.select("drop_id", "path"), "drop_id", "path", "code")
 
 
 def rate_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
