@@ -44,6 +44,18 @@ def convert_cell(cell: Column, data_type: T.DataType, integer: bool) -> Column:
     return value.cast(data_type)
 
 
+def out_of_range(fields: list[T.StructField]) -> Column | None:
+    """Whether a range row has an integer that its narrower target column cannot
+    hold; None if the target has no such column."""
+    found = None
+    for k, field in enumerate(fields):
+        if isinstance(field.dataType, (T.IntegerType, T.ShortType, T.ByteType)):
+            value = C.int_value(F.col(f"v{k}"))
+            over = value.isNotNull() & value.try_cast(field.dataType).isNull()
+            found = over if found is None else found | over
+    return found
+
+
 def bind_positional(rows: DataFrame, spec: LoadSpec, fields: list[T.StructField], keep: list[str] = ()) -> DataFrame:
     """Rows of ``spec_range`` shaped into the target's columns.
 

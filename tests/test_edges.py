@@ -1,5 +1,7 @@
 """Stops at awkward places, empty versions, and cells as XML means them."""
 
+import uuid
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -80,6 +82,25 @@ def test_a_partly_committed_append_is_not_taken_for_a_whole_one(spark, scratch,
         loads.load_new_drops(spark, drops, specs(), targets, state)
 
 
+def test_a_number_too_large_for_its_column_stops_a_load_before_it_writes(spark, scratch):
+    targets = make_targets(spark, scratch)
+    narrow = f"narrow_{uuid.uuid4().hex[:8]}"
+    kinds = "prod_code string, term int, disc_rate double, prem_from int, prem_to int"  # one row has 3000000000
+    spark.sql(f"CREATE TABLE {narrow} ({kinds}) USING parquet LOCATION '{scratch}/{narrow}'")
+    targets["discount"] = TableTarget(spark, narrow)
+    drops = drops_frame(spark, [book()])
+    wb = Workbooks(drops, specs())
+    loads_of = (
+        lambda: loads.load_workbooks(wb, targets),
+        lambda: loads.load_clean_drops(wb, targets, f"{scratch}/quarantine"),
+        lambda: loads.load_new_drops(spark, drops, specs(), targets, f"{scratch}/state"),
+    )
+    for load in loads_of:
+        with pytest.raises(loads.LoadError, match="drop 1000: sheet discount, row 6: a number is too large"):
+            load()
+    assert all(rows_of(target) == [] for target in targets.values())
+
+
 def test_only_a_missing_path_counts_as_no_table(spark, scratch):
     assert read_if_exists(spark, f"{scratch}/none") is None
     with open(f"{scratch}/broken.parquet", "w") as file:
