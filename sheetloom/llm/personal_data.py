@@ -23,12 +23,22 @@ KINDS = ("email", "ip", "card", "phone", "login", "iban")
 BASE_KINDS = KINDS[:4]
 
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+ALPHANUMERIC = LOCAL - frozenset("._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 GROUPED = re.compile(r"[0-9](?:[ -]?[0-9])+")
 DIALLED = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 CREDENTIALS = re.compile(r"[^\s/?#@:]+:[^\s/?#@]+@")
-ACCOUNT = re.compile(r"[ :=#]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})(?![A-Za-z0-9])")
+ACCOUNT = re.compile(r"[ :=#,;/]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+
+#: Countries by the length of their account numbers, without blanks.
+COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+ACCOUNT_LENGTH = {country: length for length, countries in COUNTRIES.items() for country in countries.split()}
 
 Span = tuple[int, int, int]
 
@@ -63,13 +73,29 @@ def _address_parts(text: str, start: int, end: int) -> Iterator[tuple[int, int]]
         start = stop + 1
 
 
+def _account_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number at ``start`` ends, by its check sum.
+
+    Capitals and digits up to ``end`` can be the number or words behind it.  The
+    length that the country prescribes is tried first, then each end of a word,
+    from the last one.
+    """
+    ends = [i + 1 for i in range(start, end) if text[i] != " "]
+    length = ACCOUNT_LENGTH.get(text[start : start + 2], 0)
+    for stop in ends[length - 1 : length] + [e for e in ends[:13:-1] if text[e : e + 1] not in ALPHANUMERIC]:
+        number = text[start:stop].replace(" ", "")
+        if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
+            return stop
+    return None
+
+
 def find_spans(text: str) -> list[Span]:
     """Spans as (index in KINDS, start, end), sorted; ends are exclusive.
 
     Spans of one kind never overlap; those of different kinds can.
     """
     spans: list[Span] = []
-    email_end = address_end = card_end = phone_end = 0
+    email_end = address_end = card_end = phone_end = account_end = 0
     for last, anchor in ANCHORS.iter(text):
         if anchor == "digit":
             if last >= address_end:
@@ -95,10 +121,12 @@ def find_spans(text: str) -> list[Span]:
         elif anchor == "scheme":
             if found := CREDENTIALS.match(text, last + 1):
                 spans.append((4, last + 1, found.end() - 1))
-        elif found := ACCOUNT.match(text, last + 1):
-            number = found[1].replace(" ", "")
-            if int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1:
-                spans.append((5, *found.span(1)))
+        elif last >= account_end:
+            # More numbers can follow the first one without a cue of their own.
+            account_end = last + 1
+            while (found := ACCOUNT.match(text, account_end)) and (end := _account_end(text, *found.span(1))):
+                spans.append((5, found.start(1), end))
+                account_end = end
     return sorted(spans)
 
 

@@ -65,6 +65,18 @@ def test_added_kinds_and_redaction():
     assert "secret" not in personal_data.redact(text, found)
 
 
+@pytest.mark.parametrize("text, redacted", [  # made-up account numbers
+    ("IBAN DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "IBAN <iban> BIC COBADEFFXXX"),
+    ("IBAN DE89370400440532013000BIC COBADEFFXXX", "IBAN <iban>BIC COBADEFFXXX"),
+    ("IBAN DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32 OK", "IBAN <iban> <iban> OK"),
+    ("IBAN: NO93 8601 1117 947, IBAN: GB82 WEST 1234 5698 7654 32", "IBAN: <iban>, IBAN: <iban>"),
+    ("IBAN XX46 3704 0044 0532 0130 00 BIC", "IBAN <iban> BIC"),
+    ("IBAN DE88 3704 0044 0532 0130 00 BIC", "IBAN DE88 3704 0044 0532 0130 00 BIC"),
+])
+def test_account_numbers_end_before_what_follows(text, redacted):
+    assert personal_data.redact(text, personal_data.find_spans(text)) == redacted
+
+
 def test_redacted_documents_keep_rows_and_columns(odd_docs):
     cleaned = personal_data.redact_documents(odd_docs)
     assert cleaned.columns == odd_docs.columns and cleaned.count() == odd_docs.count()
