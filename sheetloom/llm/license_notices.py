@@ -91,9 +91,9 @@ class NoticeIndex:
                     mine.append([start, stop])
         hits = []
         for n, mine in windows.items():
-            notice, label, _, pattern = self.notices[n]
+            notice, label, most, pattern = self.notices[n]
             for start, stop in mine:
-                for match in pattern.finditer(text, start, stop):
+                for match in _matches(pattern, text, start, stop, len(notice) - most):
                     errors = sum(match.fuzzy_counts)
                     hits.append((match.start(), match.end(), label, errors, 1 - errors / len(notice)))
         found, at, words = [], 0, 0
@@ -105,6 +105,16 @@ class NoticeIndex:
         return found
 
 
+def _matches(pattern: regex.Pattern, text: str, start: int, stop: int, shortest: int) -> Iterator[regex.Match]:
+    """The best match between two places, and those before and behind it."""
+    parts = [(start, stop)]
+    while parts:
+        start, stop = parts.pop()
+        if stop - start >= shortest and (match := pattern.search(text, start, stop)):
+            yield match
+            parts += [(start, match.start()), (match.end(), stop)]
+
+
 INDEX = NoticeIndex(NOTICES)
 
 

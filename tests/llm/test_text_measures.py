@@ -93,6 +93,12 @@ def test_notice_within_errors(text, errors):
     assert [f.label for f in found] == ["apache-2.0"] and found[0].errors == errors
 
 
+def test_misspelt_notices_beside_an_exact_one():
+    exact, misspelt = "released under the mit license", "released undr the mit license"
+    found = license_notices.INDEX.search(" ".join([misspelt, misspelt, exact, misspelt]))
+    assert [(f.first_word, f.last_word, f.errors) for f in found] == [(0, 4, 1), (5, 9, 1), (10, 14, 0), (15, 19, 1)]
+
+
 def test_licenses_of_odd_texts(odd_docs):
     rows = license_notices.scan_notices(odd_docs).collect()
     labels = {p["label"] for r in rows for p in r["phrases"]} | {n["label"] for r in rows for n in r["notices"]}
