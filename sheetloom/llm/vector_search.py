@@ -9,6 +9,8 @@ block cannot change the result any more (the threshold algorithm).
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,8 +21,8 @@ from sheetloom.llm.common import read_table
 #: Vectors in a block of candidates, and queries in a block of queries.
 CANDIDATES, QUERIES = 8192, 8192
 SCALE = 256
-#: Scaled components are held within this size, so that a score fits a long.
-LIMIT = 1 << 27
+#: Larger components are scaled as Python integers, which have no limit.
+LARGE = 2.0**53
 
 
 def scaled(vectors: list[np.ndarray], width: int) -> np.ndarray:
@@ -28,7 +30,11 @@ def scaled(vectors: list[np.ndarray], width: int) -> np.ndarray:
     out = np.zeros((len(vectors), width))
     for row, vector in zip(out, vectors):
         row[: len(vector)] = vector
-    return np.clip(np.floor(SCALE * out), -LIMIT, LIMIT).astype(np.int64)
+    if np.abs(out).max(initial=0) < LARGE:
+        return np.floor(SCALE * out).astype(np.int64)
+    # Doubles from LARGE on are whole numbers.
+    whole = lambda x: int(x) * SCALE if abs(x) >= LARGE else math.floor(x * SCALE)
+    return np.frompyfunc(whole, 1, 1)(out)
 
 
 class SortedLists:
@@ -37,20 +43,23 @@ class SortedLists:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray) -> None:
         order = np.argsort(ids, kind="stable")
         self.ids, vectors = ids[order], vectors[order]
-        # Products of doubles are exact, and much faster, while sums stay below 2^53.
-        largest = int(np.abs(vectors).max(initial=0))
-        self.most = 2**53 // max(largest * vectors.shape[1], 1)
-        self.exact, self.fast = vectors, vectors.astype(np.float64)
+        self.largest = int(np.abs(vectors).max(initial=0)) * vectors.shape[1]
+        self.exact = vectors
+        self.fast = vectors.astype(np.float64) if self.largest < 2**53 else None
         self.lists = np.argsort(vectors, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(vectors, self.lists.T, axis=0).T.copy()
 
     def top(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
         """The ``k`` best (id, score), ties to the smaller id, without the query itself."""
-        vectors, kind = (self.fast, np.float64) if np.abs(query).max(initial=0) <= self.most else (self.exact, np.int64)
+        # Products of doubles are exact, and much faster, while sums stay below
+        # 2^53; sums from 2^63 on need Python integers.
+        reach = self.largest * max(int(np.abs(query).max(initial=0)), 1)
+        query = query.astype(np.int64 if reach < 2**63 else object)
+        vectors, weights = (self.fast, query.astype(np.float64)) if reach < 2**53 else (self.exact, query)
         up, down = np.flatnonzero(query > 0), np.flatnonzero(query < 0)
         n, depth, step = len(self.ids), 0, 32
         met, best = np.zeros(n, bool), np.empty(0, np.int64)
-        scores, weights = np.empty(0, np.int64), query.astype(kind)
+        scores = np.empty(0, query.dtype)
         while depth < n:
             until = min(n, depth + step)
             now = np.zeros(n, bool)
@@ -62,7 +71,7 @@ class SortedLists:
             met |= now
             new = new[self.ids[new] != query_id]
             best = np.concatenate([best, new])
-            scores = np.concatenate([scores, (vectors[new] @ weights).astype(np.int64)])
+            scores = np.concatenate([scores, (vectors[new] @ weights).astype(query.dtype)])
             # Places follow the ids, so a tie goes to the smaller place.
             kept = np.lexsort((best, -scores))[:k]
             best, scores, depth, step = best[kept], scores[kept], until, step * 2
@@ -70,6 +79,8 @@ class SortedLists:
                 bound = query[up] @ self.values[up, n - depth] + query[down] @ self.values[down, depth - 1]
                 if bound < scores[-1]:
                     break
+        if any(not -(2**63) <= score < 2**63 for score in scores.tolist()):
+            raise OverflowError(f"a score of vector {query_id} does not fit a long")
         return list(zip(self.ids[best].tolist(), scores.tolist()))
 
 
@@ -83,8 +94,10 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ``vectors`` has ``vec_id`` and ``embedding``.  Rows without an id, and
     vectors that are null or hold a null, infinite or undefined component, take
     no part.  An id that repeats among the queries counts once, with its
-    smallest vector; repeated candidates each count.  A query meets every block
-    of candidates, and blocks of both have a fixed size, so no task grows.
+    smallest vector; repeated candidates each count.  Scores are exact; one that
+    is among the best of its block and does not fit a long raises an error.  A
+    query meets every block of candidates, and blocks of both have a fixed size,
+    so no task grows.
     """
     numbers = F.col("embedding").cast("array<double>")
     finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
