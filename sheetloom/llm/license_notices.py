@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetloom.llm.common import read_table
+from sheetloom.llm.common import TO_WORDS, read_table
 
 #: Phrases that name a licence by themselves.
 PHRASES = {
@@ -43,12 +43,6 @@ NOTICES = {
 #: One error is allowed for so many letters of a notice.
 LETTERS_PER_ERROR = 12
 
-#: Upper-case letters become lower case and whatever ends a word a blank;
-#: bytes of letters beyond ASCII stay, so this works on UTF-8 as it is.
-TO_WORDS = bytes(
-    c if c >= 0x80 or chr(c).isdigit() or chr(c).islower() else c + 32 if chr(c).isupper() else 32 for c in range(256)
-)
-
 
 class Found(NamedTuple):
     label: str
