@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetloom.sources.tables import stored
+
 #: ``monotonically_increasing_id`` keeps the partition above so many bits.
 _ROW_BITS = 33
 
@@ -16,14 +18,13 @@ def number_rows(rows: DataFrame, groups: list[str], order: list[str], position:
 
     Rows are dealt to tasks by ranges of ``groups`` and ``order`` (ascending,
     nulls first) and numbered there; a small table of the rows before each task
-    then turns the numbers into positions.  The dealt rows are checkpointed, so
-    that a lost executor cannot deal them anew, which needs
-    ``spark.checkpoint.dir``.  Rows that are equal in all these columns stand in
+    then turns the numbers into positions.  The dealt rows are stored, so that a
+    lost executor cannot deal them anew.  Rows that are equal in all these columns stand in
     any order.  Without ``groups`` the whole table is one group.
     """
     keys = [*groups, *order]
     dealt = rows.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())
-    dealt = dealt.checkpoint().withColumn("_task", F.shiftright("_row", _ROW_BITS))
+    dealt = stored(dealt, "dealt-rows").withColumn("_task", F.shiftright("_row", _ROW_BITS))
     group = Window.partitionBy(*groups)
     before = group.orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = (

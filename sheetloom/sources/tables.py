@@ -1,7 +1,10 @@
-"""Reading tables that a job may not have written yet."""
+"""Tables that jobs keep: read if already written, stored between steps, replaced in parts."""
 
 from __future__ import annotations
 
+import tempfile
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +23,30 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def shared_folder(spark: SparkSession, name: str) -> str:
+    """A new folder that the driver and all executors reach.
+
+    It lies in ``spark.checkpoint.dir``.  A session on one machine that has no
+    such setting gets a temporary folder; on a cluster the setting is required.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        base = tempfile.mkdtemp(prefix="run-")
+    if base.startswith("file:/") and not base.startswith("file://"):
+        base = "file://" + base[len("file:") :]
+    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to a shared folder and read it back: later jobs neither
+    compute it again nor depend on the executors that did."""
+    folder = shared_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def replace_buckets(rows: DataFrame, path: str) -> None:
     """Replace the folders of all values of ``bucket`` that ``rows`` has.
 
