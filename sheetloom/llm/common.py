@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetloom.sources.tables import shared_folder as shared_folder
+from sheetloom.sources.tables import stored as stored
+
 #: What separates words: ASCII white space, as ``bytes.split()`` takes it.
 GAP = r"[\x20\x09-\x0D]+"
 
@@ -73,27 +74,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def words_of(text: Column) -> Column:
     """The words of a text as an array; no words for a null text."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), GAP), "")
-
-
-def shared_folder(spark: SparkSession, name: str) -> str:
-    """A new folder that the driver and all executors reach.
-
-    It lies in ``spark.checkpoint.dir``.  A session on one machine that has no
-    such setting gets a temporary folder; on a cluster the setting is required.
-    """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if base is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        base = tempfile.mkdtemp(prefix="run-")
-    if base.startswith("file:/") and not base.startswith("file://"):
-        base = "file://" + base[len("file:") :]
-    return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to a shared folder and read it back: later jobs neither
-    compute it again nor depend on the executors that did."""
-    folder = shared_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
