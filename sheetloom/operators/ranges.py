@@ -95,6 +95,18 @@ def spec_records(scan: DataFrame, specs: list[LoadSpec]) -> DataFrame:
     )
 
 
+def leftmost_bad_column(specs: list[LoadSpec]) -> Column:
+    """Sheet column of a grid row's leftmost cell that a range needs as an integer
+    and that does not convert; null for rows that load or lie in no range."""
+    inside = lambda s: (s["sheet"] == F.col("sheet")) & (s["header_row"] < F.col("row_idx")) & (F.array_max(s["usecols"]) < F.col("n_cols"))
+
+    def bad_columns(spec: Column) -> Column:
+        columns = F.transform(spec["int_cols"], lambda k: F.get(spec["usecols"], k))
+        return F.filter(columns, lambda col: C.int_value(F.get(F.col("cells"), col)).isNull())
+
+    return F.array_min(F.flatten(F.transform(F.filter(specs_array(specs), inside), bad_columns)))
+
+
 def all_ranges(records: DataFrame) -> DataFrame:
     """The data rows among :func:`spec_records`."""
     return records.filter(F.col("row_idx").isNotNull()).drop("error", "used")
