@@ -42,9 +42,11 @@ def spec_range(ranges: DataFrame, spec: LoadSpec) -> DataFrame:
     return rows.select("drop_id", "row_idx", *vals, "bad_col", "bad_text")
 
 
-def spec_records(scan: DataFrame, specs: list[LoadSpec]) -> DataFrame:
+def spec_records(scan: DataFrame, specs: list[LoadSpec] | Column) -> DataFrame:
     """What loading needs to know of every file and range, in one pass over the scan.
 
+    ``specs`` are those of all files, or a column of the scan with each file's own.
+
     There are two kinds of record.  One for each file and spec has a null
     ``row_idx``, the structural ``error`` (null when the range can be read) and
     ``used`` (some sheet of the file has a row).  One for each data row of a
@@ -55,10 +57,12 @@ def spec_records(scan: DataFrame, specs: list[LoadSpec]) -> DataFrame:
     narrower than the grid.
     """
     is_file = F.col("row_idx").isNull()
-    every = specs_array(specs)
+    own = isinstance(specs, Column)
+    every = specs if own else specs_array(specs)
+    named = F.lit(True) if own else F.col("sheet").isNull() | F.col("sheet").isin(*sorted({s.sheet for s in specs}))
     matching = F.when(is_file, every).otherwise(F.filter(every, lambda s: s["sheet"] == F.col("sheet")))
     rows = (
-        scan.filter(F.col("sheet").isNull() | F.col("sheet").isin(*sorted({s.sheet for s in specs})))
+        scan.filter(named)
         .select("drop_id", "row_idx", "n_cols", "cells", "sheets", "error", F.explode(matching).alias("spec"))
         .filter(is_file | (F.col("row_idx") > F.col("spec.header_row")))
     )

@@ -10,7 +10,7 @@ for every spec.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetloom.functions import cells as C
@@ -83,6 +83,19 @@ def spec_status(records: DataFrame) -> DataFrame:
     )
 
 
+def reached_ranges(status: DataFrame) -> DataFrame:
+    """Add whether a load that stops at a drop's first bad row gets to each range.
+
+    Ranges follow each other in write order.  A drop with a structural error in
+    any of them is not begun, since all are read before the first is written.
+    """
+    whole_drop = Window.partitionBy("drop_id")
+    before = whole_drop.orderBy("write_order").rowsBetween(Window.unboundedPreceding, -1)
+    unread = F.max(F.col("error").isNotNull()).over(whole_drop)
+    stopped = F.coalesce(F.max(F.col("n_bad") > 0).over(before), F.lit(False))
+    return status.withColumn("reached", ~unread & ~stopped)
+
+
 def load_report(status: DataFrame) -> DataFrame:
     """Per drop and spec: structural error, or data, good and bad row counts."""
     counted = lambda n: F.when(F.col("error").isNull(), n).otherwise(F.lit(0)).cast("bigint")

@@ -9,7 +9,7 @@ targets and output folders as arguments.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetloom.functions import cells as C
@@ -249,13 +249,9 @@ def valid_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
     sheets are decoded: a drop counts if any of them has a row.
     """
     wb = Workbooks.from_tables(spark, tables_dir, all_sheets=True)
-    whole_drop = Window.partitionBy("drop_id")
-    before = whole_drop.orderBy("write_order").rowsBetween(Window.unboundedPreceding, -1)
-    any_error = F.max(F.col("error").isNotNull()).over(whole_drop)
-    stopped = F.coalesce(F.max(F.col("n_bad") > 0).over(before), F.lit(False))
     prefix = F.coalesce(F.col("first_bad_row") - F.col("header_row") - 1, F.col("n_rows"))
-    n_rows = F.when(any_error | stopped, F.lit(0)).otherwise(prefix)
-    return wb.status.where("used").select("drop_id", "target", n_rows.cast("bigint").alias("n_rows"))
+    n_rows = F.when(F.col("reached"), prefix).otherwise(F.lit(0))
+    return V.reached_ranges(wb.status).where("used").select("drop_id", "target", n_rows.cast("bigint").alias("n_rows"))
 
 
 def product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,9 +110,13 @@ class _BatchBuilder:
 
     def __init__(self, kept: list[pa.Field]):
         self.kept_fields = kept
-        self.of_file = ()
+        self.files = [()]
         self._reset()
 
+    def start_file(self, kept: tuple):
+        """Values that are repeated on each record of the file that follows."""
+        self.files.append(kept)
+
     def _reset(self):
         self.n = 0
         self.drop_id, self.sheet, self.sheet_pos, self.row_idx = [], [], [], []
@@ -121,11 +125,11 @@ class _BatchBuilder:
         self.formula_offsets, self.formula_cols, self.formula_texts = [0], [], []
         self.formula_valid = []
         self.sheets = []
-        self.kept = []
+        self.files, self.of_file = self.files[-1:], []
 
     def add_row(self, drop_id, sheet, sheet_pos, row_idx, cells, formulas, n_rows, n_cols):
         self.n += 1
-        self.kept.append(self.of_file)
+        self.of_file.append(len(self.files) - 1)
         self.drop_id.append(drop_id)
         self.sheet.append(sheet)
         self.sheet_pos.append(sheet_pos)
@@ -153,7 +157,7 @@ class _BatchBuilder:
 
     def add_file(self, drop_id, sheets, error):
         self.n += 1
-        self.kept.append(self.of_file)
+        self.of_file.append(len(self.files) - 1)
         self.drop_id.append(drop_id)
         for col in (self.sheet, self.sheet_pos, self.row_idx, self.n_rows, self.n_cols):
             col.append(None)
@@ -195,13 +199,19 @@ class _BatchBuilder:
                 pa.array(self.n_cols, pa.int32()),
                 pa.array(self.sheets, pa.list_(_ARROW_SHEET)),
                 pa.array(self.error, pa.string()),
-                *[pa.array(values, f.type) for f, values in zip(self.kept_fields, zip(*self.kept))],
+                *self._kept(),
             ],
             schema=pa.schema([*_ARROW_SCHEMA, *self.kept_fields]),
         )
         self._reset()
         return batch
 
+    def _kept(self) -> list[pa.Array]:
+        # Each file's values are converted once, however many records it has.
+        used = self.files[self.of_file[0] :]
+        places = pa.array([file - self.of_file[0] for file in self.of_file], pa.int64())
+        return [pa.array(values, f.type).take(places) for f, values in zip(self.kept_fields, zip(*used))]
+
 
 def _decoder(wanted_sheets, fail_on_corrupt, files_only=False, keep=()):
     wanted = frozenset(wanted_sheets) if wanted_sheets else None
@@ -215,7 +225,7 @@ def _decoder(wanted_sheets, fail_on_corrupt, files_only=False, keep=()):
             paths = batch.column("path").to_pylist() if "path" in batch.schema.names else [None] * len(ids)
             for i, drop_id in enumerate(ids):
                 content = contents[i].as_py()
-                out.of_file = tuple(batch.column(name)[i].as_py() for name in keep)
+                out.start_file(tuple(batch.column(name)[i].as_py() for name in keep))
                 try:
                     if content is None:
                         raise xlsx.WorkbookError("no content")
