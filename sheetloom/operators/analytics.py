@@ -7,6 +7,7 @@ per key before shuffling, so a hot product code never multiplies rows.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,37 +77,17 @@ def _shortest(col: Column, data_type: T.DataType) -> Column:
 
 
 def shortest_double_text(col: Column) -> Column:
-    """Shortest round-trip decimal text of a double (as Python's ``repr``).
+    """The shortest decimal text that reads back as the same double.
 
-    Java's rendering is already the shortest round-trip digits for the
-    doubles seen here; it differs from ``repr`` only in notation, so the
-    exponent form is rewritten: plain notation for 1e-4 <= |x| < 1e16,
-    ``1e-05`` style outside.
+    Java writes some doubles with more digits than they need, so Python writes
+    them; this is for single results, not for columns of a large table.
     """
-    text = col.cast("string")
-    mantissa = F.regexp_extract(text, r"^(-?[0-9.]+)E(-?[0-9]+)$", 1)
-    exponent = F.regexp_extract(text, r"^(-?[0-9.]+)E(-?[0-9]+)$", 2).try_cast("int")
-    mant = F.regexp_replace(mantissa, r"\.0$", "")
-    digits = F.regexp_replace(F.regexp_replace(mant, "-", ""), r"\.", "")
-    sign = F.when(mant.startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    plain_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
-    int_digits = F.concat(digits, F.repeat(F.lit("0"), exponent + 1 - F.length(digits)))
-    fraction = F.coalesce(F.nullif(F.substr(digits, exponent + 2), F.lit("")), F.lit("0"))
-    plain_large = F.concat(sign, F.substr(int_digits, F.lit(1), exponent + 1), F.lit("."), fraction)
-    py_exp = F.concat(
-        mant,
-        F.lit("e"),
-        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
-    )
-    is_sci = exponent.isNotNull()
-    return (
-        F.when(col.isNull(), F.lit(None).cast("string"))
-        .when(~is_sci, text)
-        .when((exponent >= -4) & (exponent < 0), plain_small)
-        .when((exponent >= 0) & (exponent < 16), plain_large)
-        .otherwise(py_exp)
-    )
+
+    @F.pandas_udf(T.StringType())
+    def shortest(values: pd.Series) -> pd.Series:
+        return values.map(lambda value: None if pd.isna(value) else repr(float(value)))
+
+    return F.when(F.isnan(col), F.lit("nan")).otherwise(shortest(col.cast("double")))
 
 
 def match_max(left: DataFrame, right: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:

@@ -7,8 +7,13 @@ per-file sheet list.  None of them shuffles.
 
 from __future__ import annotations
 
+import sys
+
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sheetloom.functions import cells as C
 from sheetloom.operators.specs import LoadSpec, specs_array
@@ -146,35 +151,54 @@ def workbook_errors(records: DataFrame) -> DataFrame:
     )
 
 
+def rename_labels(texts: list[str | None], numbers: list[bool]) -> list[str]:
+    """Column labels of a whole header row, each different from all others.
+
+    A blank label becomes ``Unnamed: <column>``.  Labels that were not blank are
+    looked at first, from left to right, then the blank ones.  The first of equal
+    labels keeps its name; each further one gets the smallest number from 1,
+    after a dot, that gives a label the row does not have.  A number never
+    equals a text.
+    """
+    labels = [(f"Unnamed: {col}" if text is None else text, number) for col, (text, number) in enumerate(zip(texts, numbers))]
+    taken, seen, free_from = set(labels), set(), {}
+    for col in sorted(range(len(labels)), key=lambda col: texts[col] is None):
+        label = labels[col]
+        if label in seen:
+            n = free_from.get(label, 1)
+            while (f"{label[0]}.{n}", False) in taken:
+                n += 1
+            free_from[label] = n + 1
+            labels[col] = (f"{label[0]}.{n}", False)
+            taken.add(labels[col])
+        seen.add(labels[col])
+    return [text for text, _ in labels]
+
+
 def header_labels(grid: DataFrame, specs: list[LoadSpec]) -> DataFrame:
     """Column labels of every range's header row, one row per file, sheet and column.
 
-    A blank label becomes ``Unnamed: <col_idx>``; a repeated label gets
-    ``.1``, ``.2`` ... in left-to-right order.  Labels are compared exactly.
-    The renaming happens within the header row itself, so nothing shuffles.
+    See :func:`rename_labels`.  Only header rows go through Python, a few for
+    each file, and nothing shuffles.
     """
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def renamed(texts: pd.Series, numbers: pd.Series) -> pd.Series:
+        return pd.Series([rename_labels(list(row), list(flags)) for row, flags in zip(texts, numbers)], dtype=object)
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     matching = F.filter(specs_array(specs), lambda s: (s["sheet"] == F.col("sheet")) & (s["header_row"] == F.col("row_idx")))
     header = grid.filter(F.col("sheet").isin(*sorted({s.sheet for s in specs}))).select(
         "drop_id", "sheet", "n_cols", "cells", F.explode(matching).alias("spec")
     )
-
-    def label(position: Column) -> Column:
-        cell = F.get(F.col("cells"), position)
-        text = F.when(C.kind(cell) != C.BLANK, F.nullif(cell["text"], F.lit("")))
-        return F.coalesce(text, F.concat(F.lit("Unnamed: "), position.cast("string")))
-
-    def renamed(x: Column, i: Column) -> Column:
-        earlier = F.size(F.filter(F.slice(F.col("raw_labels"), 1, i), lambda y: y == x))
-        return F.when(earlier == 0, x).otherwise(F.concat(x, F.lit("."), earlier.cast("string")))
-
-    return (
-        header.select("drop_id", "sheet", "n_cols", "spec.usecols", F.transform("spec.usecols", label).alias("raw_labels"))
-        .select(
-            "drop_id", "sheet", (F.col("n_cols") > F.array_max("usecols")).alias("in_bounds"),
-            F.arrays_zip(F.col("usecols").alias("col_idx"), F.transform("raw_labels", renamed).alias("label")).alias("z"),
-        )
-        .select("drop_id", "sheet", "in_bounds", F.inline("z"))
-        .select("drop_id", "sheet", "in_bounds", F.col("col_idx").cast("int").alias("col_idx"), "label")
+    cells = F.transform(F.sequence(F.lit(0), F.greatest("n_cols", F.array_max("spec.usecols") + 1) - 1), lambda col: F.get(F.col("cells"), col))
+    text = lambda cell: F.when(C.kind(cell) != C.BLANK, F.nullif(cell["text"], F.lit("")))
+    rows = header.select(
+        "drop_id", "sheet", (F.col("n_cols") > F.array_max("spec.usecols")).alias("in_bounds"), "spec.usecols",
+        renamed(F.transform(cells, text), F.transform(cells, lambda cell: C.kind(cell) == C.NUMBER)).alias("labels"),
+    )
+    return rows.select("drop_id", "sheet", "in_bounds", F.explode("usecols").alias("col_idx"), "labels").select(
+        "drop_id", "sheet", "in_bounds", "col_idx", F.get("labels", F.col("col_idx")).alias("label")
     )
 
 

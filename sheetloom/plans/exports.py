@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sheetloom.operators import analytics as A
 from sheetloom.operators import validation as V
 from sheetloom.plans.context import Workbooks, spread_files
+from sheetloom.sources.tables import stored
 from sheetloom.sources.workbooks import grid_rows, public_cells, scan_workbooks
 
 
@@ -22,13 +23,10 @@ def export_grid(drops: DataFrame, path: str) -> DataFrame:
     back.
     """
     grid = grid_rows(scan_workbooks(spread_files(drops), keep=("path", "received_at")))
-    (
-        grid.select("drop_id", "path", "received_at", "sheet", "row_idx", public_cells(F.col("cells")).alias("cells"))
-        .write.mode("overwrite")
-        .partitionBy("sheet")
-        .parquet(path)
-    )
-    return drops.sparkSession.read.parquet(path).select("drop_id", "path", "received_at", "sheet", "row_idx", "cells")
+    rows = grid.select("drop_id", "path", "received_at", "sheet", "row_idx", public_cells(F.col("cells")).alias("cells"))
+    rows.write.mode("overwrite").partitionBy("sheet").parquet(path)
+    # With its type given, a sheet named 007 stays a text.
+    return drops.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def save_scan(wb: Workbooks, path: str) -> None:
@@ -46,9 +44,9 @@ def save_scan(wb: Workbooks, path: str) -> None:
 def quarantine_bad_rows(wb: Workbooks, path: str) -> DataFrame:
     """Append every bad range row, with its drop's path, to a quarantine folder.
 
-    Returns the bad rows (without the path).
+    Returns the bad rows (without the path), as they were stored.
     """
-    bad = V.bad_rows(wb.ranges)
+    bad = stored(V.bad_rows(wb.ranges), "bad-rows")
     bad.join(wb.meta.select("drop_id", "path"), "drop_id").write.mode("append").parquet(path)
     return bad
 

@@ -20,6 +20,7 @@ from sheetloom.operators import validation as V
 from sheetloom.operators import versions as VS
 from sheetloom.operators import analytics as A
 from sheetloom.operators.specs import read_specs
+from sheetloom.plans import typed
 from sheetloom.plans.context import Workbooks, read_table
 from sheetloom.sources.targets import PathTarget, target_schema_rows
 from sheetloom.sources.workbooks import public_cells
@@ -137,6 +138,11 @@ def infer_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.infer_types(wb.ranges, wb.specs)
 
 
+def typed_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every range cell as a value of the type that its drop's column has."""
+    return typed.typed_ranges(Workbooks.from_tables(spark, tables_dir))
+
+
 def reference_type_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-file column dtypes as a single-file spreadsheet reader infers them."""
     wb = Workbooks.from_tables(spark, tables_dir)
