@@ -184,6 +184,7 @@ def rank_texts(index: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     terms = paired.groupBy(part.alias("part"), "term").agg(
         F.first(_weight(n_docs, F.col("holding"))).alias("weight"), F.collect_list(F.struct("item_id", "pair")).alias("asking")
     )
+    terms = stored(terms, "weighted-terms")  # of known size, so that Spark can tell whether to shuffle the index
     columns = ["block", "part", "term", "places", "counts", "weight", "asking.item_id", "asking.pair"]
     every = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
     heads = documents.withColumn("part", every).withColumn("weight", F.lit(None).cast("long")).withColumn(
