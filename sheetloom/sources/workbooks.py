@@ -244,11 +244,8 @@ def _decoder(wanted_sheets, fail_on_corrupt, files_only=False, keep=()):
                         summary.append({"sheet": name, "sheet_pos": pos, "n_rows": n_rows, "n_cols": n_cols})
                         if files_only:
                             continue
-                        by_row: dict[int, list] = {}
-                        for (r, c), text in data.formulas.items():
-                            by_row.setdefault(r, []).append((c, text))
-                        for r in range(n_rows):
-                            out.add_row(drop_id, name, pos, r, data.rows.get(r), by_row.get(r), n_rows, n_cols)
+                        for r, cells, formulas in data.iter_rows():
+                            out.add_row(drop_id, name, pos, r, cells, formulas, n_rows, n_cols)
                             if out.full():
                                 yield out.flush()
                     out.add_file(drop_id, summary, None)

@@ -15,12 +15,15 @@ is blank and is listed separately so that it can be reported.
 
 from __future__ import annotations
 
+import codecs
 import datetime as _dt
 import io
 import posixpath
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from collections.abc import Callable, Iterator
+from typing import BinaryIO
 
 BLANK = "blank"
 NUMBER = "number"
@@ -47,6 +50,11 @@ _EPOCH_1900 = _dt.datetime(1899, 12, 30)
 _EPOCH_1904 = _dt.datetime(1904, 1, 1)
 
 
+#: Unpacked bytes from which on a sheet is decoded piece by piece, and of a piece.
+LARGE_SHEET = 64 << 20
+PIECE = 4 << 20
+
+
 class WorkbookError(Exception):
     """The bytes do not open as an xlsx workbook."""
 
@@ -128,6 +136,16 @@ def _rich_text(el: ET.Element) -> str:
     return "".join(parts)
 
 
+def _shared_strings(part: BinaryIO) -> list[str]:
+    """All shared strings, each taken out of the XML tree once it is read."""
+    strings = []
+    for _, el in ET.iterparse(part):
+        if _local(el.tag) == "si":
+            strings.append(_rich_text(el))
+            el.clear()
+    return strings
+
+
 def _read_rels(zf: zipfile.ZipFile, part: str) -> dict[str, tuple[str, str]]:
     """Relationships of a part: id -> (type, absolute target part name)."""
     folder, name = posixpath.split(part)
@@ -212,8 +230,23 @@ class SheetData:
     def n_cols(self) -> int:
         return max((max(cols) for cols in self.rows.values()), default=-1) + 1
 
+    def formulas_by_row(self) -> dict[int, list[tuple[int, str]]]:
+        by_row: dict[int, list] = {}
+        for (row, col), text in self.formulas.items():
+            by_row.setdefault(row, []).append((col, text))
+        return by_row
+
+    def iter_rows(self) -> Iterator[tuple[int, dict | None, list | None]]:
+        """Each row down to the last used one: its index, cells and formulas."""
+        by_row = self.formulas_by_row()
+        for row in range(self.n_rows):
+            yield row, self.rows.get(row), by_row.get(row)
+
 
 _SHEET_DATA = re.compile(r"<(?:\w+:)?sheetData\b[^>]*?(?:/>|>(.*?)</(?:\w+:)?sheetData>)", re.S)
+_SHEET_START = re.compile(r"<(?:\w+:)?sheetData\b[^>]*>")
+_SHEET_END = re.compile(r"</(?:\w+:)?sheetData>")
+_ROW_START = re.compile(r"<(?:\w+:)?row\b")
 _ATTR = re.compile(r"([\w:]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)')")
 _V = re.compile(r"<(?:\w+:)?v\b[^>]*?(?:/>|>(.*?)</(?:\w+:)?v>)", re.S)
 _F = re.compile(r"<(?:\w+:)?f\b[^>]*?(?:/>|>(.*?)</(?:\w+:)?f>)", re.S)
@@ -276,99 +309,172 @@ _SCAN = re.compile(
 )
 
 
-def parse_sheet(data: bytes, shared: list[str], date_styles: set[int], date1904: bool) -> SheetData:
-    """Decode the cells of a worksheet part.
+class _CellParser:
+    """Decodes the cells of a sheet, given in one or more pieces of whole rows.
 
-    The worksheet body is scanned with one regular expression over its
-    ``sheetData`` element, which is several times faster in CPython than an
-    element-by-element XML parse.  Cells of the common shape are taken apart
-    by the scan itself; any other cell element is parsed attribute by
-    attribute.  Entities and CDATA are resolved as XML does.
+    The text is scanned with one regular expression, which is several times
+    faster in CPython than an element-by-element XML parse.  Cells of the common
+    shape are taken apart by the scan itself; any other cell element is parsed
+    attribute by attribute.  Entities and CDATA are resolved as XML does.
     """
-    out = SheetData()
-    text = data.decode("utf-8-sig")
-    m = _SHEET_DATA.search(text)
-    if m is None or not m.group(1):
-        return out
-    rows = out.rows
-    formulas = out.formulas
-    letters_to_col: dict[str, int] = {}
-    row_idx = -1
-    col_idx = -1
-    for item in _SCAN.finditer(m.group(1)):
-        letters, digits, style, t, f_text, v, row_attrs, cell_attrs, body = item.groups()
-        if row_attrs is not None:
-            r = _attrs(row_attrs).get("r")
-            row_idx = int(r) - 1 if r and r.isdigit() else row_idx + 1
-            col_idx = -1
-            continue
-        if cell_attrs is not None:
-            attrs = _attrs(cell_attrs)
-            ref = attrs.get("r")
-            cm = _CELL_REF.match(ref) if ref else None
-            letters, digits = (cm.group(1).upper(), cm.group(2)) if cm else (None, None)
-            style, t = attrs.get("s"), attrs.get("t")
-            f_text = v = None
-            fast = False
-        else:
-            fast = True
-        if letters:
-            col_idx = letters_to_col.get(letters)
-            if col_idx is None:
-                col_idx = letters_to_col[letters] = column_index(letters)
-            cell_row = int(digits) - 1
-        else:
-            col_idx += 1
-            cell_row = row_idx
-        t = t or "n"
-        raw = None
-        if t == "inlineStr":
-            im = _IS.search(body) if body else None
-            if im is None:
+
+    def __init__(self, shared: list[str], date_styles: set[int], date1904: bool):
+        self.shared, self.date_styles, self.date1904 = shared, date_styles, date1904
+        self.data = SheetData()
+        self.row_idx = -1
+
+    def feed(self, text: str) -> None:
+        rows, formulas = self.data.rows, self.data.formulas
+        shared, date_styles, date1904 = self.shared, self.date_styles, self.date1904
+        letters_to_col: dict[str, int] = {}
+        row_idx, col_idx = self.row_idx, -1
+        for item in _SCAN.finditer(text):
+            letters, digits, style, t, f_text, v, row_attrs, cell_attrs, body = item.groups()
+            if row_attrs is not None:
+                r = _attrs(row_attrs).get("r")
+                row_idx = int(r) - 1 if r and r.isdigit() else row_idx + 1
+                col_idx = -1
                 continue
-            kind, value = STRING, _inline_text(im.group(1) or "")
-        else:
-            if fast:
-                has_formula = f_text is not None
-                v = _unescape(v) if v is not None else None
-                f_text = _unescape(f_text) if f_text is not None else None
+            if cell_attrs is not None:
+                attrs = _attrs(cell_attrs)
+                ref = attrs.get("r")
+                cm = _CELL_REF.match(ref) if ref else None
+                letters, digits = (cm.group(1).upper(), cm.group(2)) if cm else (None, None)
+                style, t = attrs.get("s"), attrs.get("t")
+                f_text = v = None
+                fast = False
             else:
-                vm = _V.search(body) if body else None
-                v = _xml_text(vm.group(1)) if vm else None
-                fm = _F.search(body) if body else None
-                has_formula = fm is not None
-                f_text = _xml_text(fm.group(1)) if fm else None
-            if v is None or (v == "" and t != "str"):
-                if has_formula:
-                    formula = f_text or ""
-                    formulas[(cell_row, col_idx)] = formula[1:] if formula.startswith("=") else formula
-                continue
-            if t == "s":
-                kind, value = STRING, shared[int(v)]
-            elif t == "n":
-                kind, value = NUMBER, v
-                if style is not None and date_styles and int(style) in date_styles:
-                    try:
-                        iso = serial_to_iso(float(v), date1904)
-                    except ValueError:
-                        iso = None
-                    if iso is not None:
-                        kind, value, raw = DATETIME, iso, v
-            elif t == "str":
-                kind, value = STRING, v
-            elif t == "b":
-                kind, value = BOOLEAN, "1" if v.strip() in ("1", "true", "TRUE") else "0"
-            elif t == "e":
-                kind, value = ERROR, v
-            elif t == "d":
-                kind, value = DATETIME, v
+                fast = True
+            if letters:
+                col_idx = letters_to_col.get(letters)
+                if col_idx is None:
+                    col_idx = letters_to_col[letters] = column_index(letters)
+                cell_row = int(digits) - 1
             else:
-                kind, value = NUMBER, v
-        row = rows.get(cell_row)
-        if row is None:
-            row = rows[cell_row] = {}
-        row[col_idx] = (kind, value, raw)
-    return out
+                col_idx += 1
+                cell_row = row_idx
+            t = t or "n"
+            raw = None
+            if t == "inlineStr":
+                im = _IS.search(body) if body else None
+                if im is None:
+                    continue
+                kind, value = STRING, _inline_text(im.group(1) or "")
+            else:
+                if fast:
+                    has_formula = f_text is not None
+                    v = _unescape(v) if v is not None else None
+                    f_text = _unescape(f_text) if f_text is not None else None
+                else:
+                    vm = _V.search(body) if body else None
+                    v = _xml_text(vm.group(1)) if vm else None
+                    fm = _F.search(body) if body else None
+                    has_formula = fm is not None
+                    f_text = _xml_text(fm.group(1)) if fm else None
+                if v is None or (v == "" and t != "str"):
+                    if has_formula:
+                        formula = f_text or ""
+                        formulas[(cell_row, col_idx)] = formula[1:] if formula.startswith("=") else formula
+                    continue
+                if t == "s":
+                    kind, value = STRING, shared[int(v)]
+                elif t == "n":
+                    kind, value = NUMBER, v
+                    if style is not None and date_styles and int(style) in date_styles:
+                        try:
+                            iso = serial_to_iso(float(v), date1904)
+                        except ValueError:
+                            iso = None
+                        if iso is not None:
+                            kind, value, raw = DATETIME, iso, v
+                elif t == "str":
+                    kind, value = STRING, v
+                elif t == "b":
+                    kind, value = BOOLEAN, "1" if v.strip() in ("1", "true", "TRUE") else "0"
+                elif t == "e":
+                    kind, value = ERROR, v
+                elif t == "d":
+                    kind, value = DATETIME, v
+                else:
+                    kind, value = NUMBER, v
+            row = rows.get(cell_row)
+            if row is None:
+                row = rows[cell_row] = {}
+            row[col_idx] = (kind, value, raw)
+        self.row_idx = row_idx
+
+
+def parse_sheet(data: bytes, shared: list[str], date_styles: set[int], date1904: bool) -> SheetData:
+    """Decode the cells of a worksheet part."""
+    parser = _CellParser(shared, date_styles, date1904)
+    m = _SHEET_DATA.search(data.decode("utf-8-sig"))
+    if m is not None and m.group(1):
+        parser.feed(m.group(1))
+    return parser.data
+
+
+class _UnorderedRows(Exception):
+    """A sheet stores a row after one that lies below it."""
+
+
+class LargeSheet:
+    """A worksheet that is unpacked and decoded piece by piece.
+
+    It is read once for its extent and once more for its rows, so that no more
+    than a piece of it is ever in memory.
+    """
+
+    def __init__(self, open_part: Callable[[], BinaryIO], new_parser: Callable[[], _CellParser]):
+        self._open, self._new_parser = open_part, new_parser
+        self.n_rows = self.n_cols = 0
+        for row_idx, cells, _ in self._stored_rows():
+            if cells:
+                self.n_rows, self.n_cols = row_idx + 1, max(self.n_cols, max(cells) + 1)
+
+    def _pieces(self) -> Iterator[str]:
+        """The text between the sheet's row tags, cut where a row begins."""
+        decoder, text, inside, done = codecs.getincrementaldecoder("utf-8-sig")(), "", False, False
+        with self._open() as part:
+            while chunk := part.read(PIECE):
+                if done:
+                    continue  # the rest is read to check it
+                text += decoder.decode(chunk)
+                if not inside:
+                    start = _SHEET_START.search(text)
+                    if start is None:
+                        continue
+                    text, inside, done = text[start.end() :], True, start.group().endswith("/>")
+                    if done:
+                        continue
+                if end := _SHEET_END.search(text):
+                    yield text[: end.start()]
+                    done = True
+                elif "<![CDATA[" not in text:  # which may hold what looks like a tag
+                    cut = max((m.start() for m in _ROW_START.finditer(text)), default=0)
+                    yield text[:cut]
+                    text = text[cut:]
+
+    def _stored_rows(self) -> Iterator[tuple[int, dict, list]]:
+        parser, last = self._new_parser(), -1
+        for piece in self._pieces():
+            parser.feed(piece)
+            by_row = parser.data.formulas_by_row()
+            for row_idx in sorted({*parser.data.rows, *by_row}):
+                if row_idx <= last:
+                    raise _UnorderedRows
+                last = row_idx
+                yield row_idx, parser.data.rows.get(row_idx), by_row.get(row_idx)
+            parser.data.rows.clear()
+            parser.data.formulas.clear()
+
+    def iter_rows(self) -> Iterator[tuple[int, dict | None, list | None]]:
+        at = 0
+        for row_idx, cells, formulas in self._stored_rows():
+            if row_idx >= self.n_rows:
+                break
+            yield from ((blank, None, None) for blank in range(at, row_idx))
+            yield row_idx, cells, formulas
+            at = row_idx + 1
 
 
 class Workbook:
@@ -406,8 +512,7 @@ class Workbook:
             styles_part = next((p for typ, p in rels.values() if typ.endswith(_REL_STYLES)), None)
             self.shared: list[str] = []
             if shared_part and _find_part(self._zip, shared_part):
-                sst = ET.fromstring(self._zip.read(_find_part(self._zip, shared_part)))
-                self.shared = [_rich_text(si) for si in sst if _local(si.tag) == "si"]
+                self.shared = _shared_strings(self._zip.open(_find_part(self._zip, shared_part)))
             styles_xml = None
             if styles_part and _find_part(self._zip, styles_part):
                 styles_xml = self._zip.read(_find_part(self._zip, styles_part))
@@ -417,18 +522,25 @@ class Workbook:
         except Exception as exc:
             raise WorkbookError(f"{type(exc).__name__}: {exc}") from exc
 
-    def sheet(self, part: str) -> SheetData:
+    def sheet(self, part: str) -> SheetData | LargeSheet:
+        known = self.shared, self.styles.date_styles, self.date1904
         try:
-            data = self._zip.read(_find_part(self._zip, part) or part)
-            return parse_sheet(data, self.shared, self.styles.date_styles, self.date1904)
+            name = _find_part(self._zip, part) or part
+            if self._zip.getinfo(name).file_size >= LARGE_SHEET:
+                try:
+                    return LargeSheet(lambda: self._zip.open(name), lambda: _CellParser(*known))
+                except _UnorderedRows:
+                    pass
+            return parse_sheet(self._zip.read(name), *known)
         except Exception as exc:
             raise WorkbookError(f"{part}: {type(exc).__name__}: {exc}") from exc
 
-
     def check(self, part: str) -> None:
         """Fail if the bytes of a sheet are damaged, without parsing them."""
         try:
-            self._zip.read(_find_part(self._zip, part) or part)
+            with self._zip.open(_find_part(self._zip, part) or part) as data:
+                while data.read(PIECE):
+                    pass
         except Exception as exc:
             raise WorkbookError(f"{part}: {type(exc).__name__}: {exc}") from exc
 
@@ -436,7 +548,7 @@ class Workbook:
 def decode(content: bytes, sheets: frozenset[str] | None = None):
     """Decode a whole workbook.
 
-    Returns ``[(sheet_name, sheet_pos, SheetData or None)]`` in workbook order;
+    Returns ``[(sheet_name, sheet_pos, data or None)]`` in workbook order;
     sheets outside ``sheets`` (when given) are listed with ``None`` data and
     their extent left unknown.  Raises ``WorkbookError`` when the bytes do not
     open as a workbook, a sheet's bytes are damaged, wanted or not, or a wanted

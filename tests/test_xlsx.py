@@ -1,8 +1,12 @@
+import io
 import os
+import random
+import tracemalloc
 
 import pytest
 
 from sheetloom.sources import xlsx
+from sheetloom.sources.xlsx_writer import WorkbookWriter
 from workbook_builder import build_workbook, golden_sheets
 import xlsx_oracle
 
@@ -103,3 +107,54 @@ def test_scanner_matches_element_tree_oracle_on_drops(data_root):
             assert fast.formulas == formulas
             n += 1
     assert n > 0
+
+
+def random_sheet(seed):
+    """Rows with gaps, formulas without a value, blank rows at the end and texts that look like tags."""
+    rng = random.Random(seed)
+    cell = lambda: rng.choice([1, 2.5, "a <row r='1'> b", ("inline", "x&y"), ("formula", "A1", None), ("date", 45000), True, ("raw", "<c/>"), None])
+    rows = {r: {c: cell() for c in sorted(rng.sample(range(12), 5))} for r in sorted(rng.sample(range(400), 200))}
+    return rows | {450: {3: ("formula", "A1", None)}}
+
+
+@pytest.mark.parametrize("piece", [50, 1000, 1 << 20])
+def test_large_sheets_decode_piece_by_piece(monkeypatch, piece):
+    for seed in range(3):
+        content = build_workbook([("s", random_sheet(seed)), ("empty", {}), ("last", {2: {1: 5}})])
+        whole = xlsx.decode(content)
+        monkeypatch.setattr(xlsx, "PIECE", piece)
+        monkeypatch.setattr(xlsx, "LARGE_SHEET", 0)
+        pieces = xlsx.decode(content)
+        monkeypatch.undo()
+        for (_, _, a), (_, _, b) in zip(whole, pieces):
+            assert isinstance(b, xlsx.LargeSheet) and (a.n_rows, a.n_cols) == (b.n_rows, b.n_cols)
+            used = lambda sheet: [(row, cells or {}, sorted(formulas or [])) for row, cells, formulas in sheet.iter_rows()]
+            assert used(a) == used(b)
+
+
+def test_rows_out_of_order_are_decoded_whole(monkeypatch):
+    monkeypatch.setattr(xlsx, "LARGE_SHEET", 0)
+    monkeypatch.setattr(xlsx, "PIECE", 20)
+    late = '<row r="1"><c r="A1"><v>7</v></c></row>'
+    ((_, _, sheet),) = xlsx.decode(build_workbook([("s", {r: {0: r} for r in range(1, 9)})], extra_rows={"s": late}))
+    assert sheet.rows[0][0][:2] == ("number", "7") and sheet.n_rows == 9
+
+
+def test_memory_does_not_grow_with_a_sheet(monkeypatch):
+    monkeypatch.setattr(xlsx, "LARGE_SHEET", 1 << 20)
+    monkeypatch.setattr(xlsx, "PIECE", 1 << 18)
+    peaks = []
+    for n_rows in (20_000, 100_000):
+        file = io.BytesIO()
+        book = WorkbookWriter(file)
+        book.start_sheet("long", 1)
+        for row in range(n_rows):
+            book.add_row(row, [(col, "number", str(row + col), None) for col in range(5)])
+        book.close()
+        content = file.getvalue()
+        tracemalloc.start()
+        ((_, _, sheet),) = xlsx.decode(content)
+        assert sum(1 for _ in sheet.iter_rows()) == n_rows
+        peaks.append(tracemalloc.get_traced_memory()[1] - len(content))
+        tracemalloc.stop()
+    assert peaks[1] < 1.2 * peaks[0]
