@@ -29,13 +29,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread_files(files: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Deal the files to ``tasks`` partitions, by default as many as shuffles have.
+    """Deal the files to ``tasks`` partitions, or leave them where they are.
 
-    A workbook cannot be split, and a drop table's row groups hold many of
-    them, so parallelism comes from the number of files per task.
+    A workbook cannot be split, so parallelism comes from the number of files
+    per task.  Dealing sends every file through the network; it pays off only
+    where a table's few row groups hold many workbooks.  Without ``tasks`` the
+    session's setting ``sheetloom.decode.tasks`` counts, if there is one.
     """
-    tasks = tasks or int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return files.repartition(tasks, "drop_id")
+    tasks = tasks or int(files.sparkSession.conf.get("sheetloom.decode.tasks", "0"))
+    return files.repartition(tasks, "drop_id") if tasks else files
 
 
 class Workbooks:

@@ -9,7 +9,6 @@ import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from sheetloom.operators import ranges as R
 from sheetloom.operators.specs import LoadSpec
 from sheetloom.plans.context import spread_files
-from sheetloom.sources import xlsx, xlsx_writer
-from sheetloom.sources.tables import stored
+from sheetloom.sources import tables, xlsx, xlsx_writer
+from sheetloom.sources.tables import open_folder, stored
 from sheetloom.sources.workbooks import grid_rows, public_cells, read_workbook_files, scan_workbooks
 
 #: Subfolders that written workbooks are spread over.
@@ -31,7 +30,7 @@ def publish(file, folder: str, name: str) -> str:
     It is written under a name that Spark's readers skip, then renamed; a task
     that runs again replaces the file by an equal one.
     """
-    store, base = fs.FileSystem.from_uri(f"{folder}/{name}")
+    store, base = open_folder(f"{folder}/{name}")
     parent, _, last = base.rpartition("/")
     store.create_dir(parent, recursive=True)
     draft = f"{parent}/_{last}-{uuid.uuid4().hex}"
@@ -101,9 +100,9 @@ def return_bad_workbooks(drops: DataFrame, specs: list[LoadSpec], folder: str) -
                 [pa.array(values, pa.int64() if name in ("drop_id", "n_marked") else pa.string()) for name, values in found.items()], [*found]
             )
 
-    for module in (xlsx, xlsx_writer, sys.modules[__name__]):
+    for module in (tables, xlsx, xlsx_writer, sys.modules[__name__]):
         cloudpickle.register_pickle_by_value(module)
-    store, base = fs.FileSystem.from_uri(folder)
+    store, base = open_folder(folder)
     store.create_dir(base, recursive=True)
     scan = scan_workbooks(spread_files(drops), sheets=sorted({s.sheet for s in specs}), keep=("path", "sender"))
     marked = scan.select(

@@ -10,10 +10,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from sheetloom.sources.tables import open_folder
+
 
 class TargetError(RuntimeError):
     """A target table is missing or does not fit the range."""
@@ -34,6 +37,23 @@ class TableTarget:
     def append(self, rows: DataFrame) -> None:
         rows.write.insertInto(self.name, overwrite=False)
 
+    def publish(self, staged: str) -> None:
+        """Move the Parquet files of a staged table into this one.
+
+        Each file is either still staged or already here, so a stopped call is
+        finished by calling again, and no row comes twice.
+        """
+        facts = {r["col_name"]: r["data_type"] for r in self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()}
+        if facts.get("Provider", "").lower() != "parquet" or "# Partition Information" in facts:
+            raise TargetError(f"files can only be moved into an unpartitioned Parquet table, which {self.name} is not")
+        store, source = open_folder(staged)
+        _, table = open_folder(facts["Location"])
+        store.create_dir(table, recursive=True)  # an empty table may have no folder yet
+        for file in sorted(store.get_file_info(fs.FileSelector(source)), key=lambda file: file.base_name):
+            if file.base_name.endswith(".parquet"):
+                store.move(file.path, f"{table}/{file.base_name}")
+        self.spark.catalog.refreshTable(self.name)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -89,6 +109,10 @@ class JdbcTarget:
         props.setdefault("numPartitions", str(self.num_partitions))
         rows.toDF(*names).write.jdbc(self.url, self.table, mode="append", properties=props)
 
+    def publish(self, staged: str) -> None:
+        """Append a staged table; one that stops in between has to be undone in the database."""
+        self.append(self.spark.read.parquet(staged))
+
     def read(self) -> DataFrame:
         return self.spark.read.jdbc(self.url, self.table, properties=self.properties)
 

@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sheetloom.sources.tables import read_if_exists, replace_buckets
+from sheetloom.sources.tables import read_if_exists, replace_buckets, stored
 
 STATUS_SCHEMA = "drop_id bigint, path string, newer_drop_id bigint, lag_seconds bigint, beyond_watermark boolean"
 
@@ -163,7 +163,8 @@ def stream_late_drops(stream: DataFrame, table_path: str, checkpoint: str, delay
     updates = late_status_updates(stream, delay)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int"))
+        # Stored first: the stateful step must run once, however often its rows are used.
+        rows = stored(batch.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int")), "late-updates")
         current = read_if_exists(spark, table_path)
         if current is not None:
             touched = rows.select("bucket").distinct()
@@ -181,9 +182,8 @@ def stream_late_drops(stream: DataFrame, table_path: str, checkpoint: str, delay
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    try:
-        table = spark.read.parquet(table_path)
-    except Exception:
+    table = read_if_exists(spark, table_path)
+    if table is None:
         return spark.createDataFrame([], STATUS_SCHEMA)
     return table.filter(F.col("newer_drop_id").isNotNull()).select(
         "drop_id", "path", "newer_drop_id", "lag_seconds", "beyond_watermark"

@@ -11,6 +11,7 @@ from sheetloom.plans import jobs, loads
 from sheetloom.plans.context import Workbooks
 from sheetloom.sources import xlsx
 from sheetloom.sources.tables import read_if_exists
+from sheetloom.sources import targets as targets_module
 from sheetloom.sources.targets import TableTarget
 from test_loads import book, make_targets, rows_of
 from workbook_builder import build_workbook
@@ -61,25 +62,39 @@ def test_ledger_rows_are_replaced_after_a_stop_before_done(spark, scratch, monke
     loads.load_new_drops(spark, drops, specs(), targets, state)
     batch = spark.read.parquet(f"{state}/batches/pending").first()["batch_id"]
     # As if the job had stopped just before it marked the batch as done.
-    loads._finish_batch(spark, batch, drops, specs(), loads.reach_targets(specs(), targets), state)
+    loads._publish_batch(spark, batch, loads.reach_targets(specs(), targets), state)
     assert spark.read.parquet(f"{state}/entries").count() == 1
     assert len(rows_of(targets["discount"])) == 3
 
 
-def test_a_partly_committed_append_is_not_taken_for_a_whole_one(spark, scratch, monkeypatch):
-    drops, targets, state = drops_frame(spark, [book()]), make_targets(spark, scratch), f"{scratch}/state"
-    append = TableTarget.append
-
-    def stop_midway(self, rows):
-        append(self, rows.limit(1))
-        raise KeyboardInterrupt("stopped")
-
-    monkeypatch.setattr(TableTarget, "append", stop_midway)
-    with pytest.raises(KeyboardInterrupt):
-        loads.load_new_drops(spark, drops, specs(), targets, state)
-    monkeypatch.setattr(TableTarget, "append", append)
-    with pytest.raises(loads.PartialAppendError, match="1 of 3 rows"):
-        loads.load_new_drops(spark, drops, specs(), targets, state)
+def test_a_stop_at_any_file_leaves_exact_targets_after_a_restart(spark, scratch, monkeypatch):
+    drops, targets, state = drops_frame(spark, [book() for _ in range(4)]).repartition(4, "drop_id"), make_targets(spark, scratch), f"{scratch}/state"
+    moved = []
+
+    class Stopping:
+        """A file system on which a run can move one file only."""
+
+        def __init__(self, store):
+            self.create_dir, self.get_file_info, self.store = store.create_dir, store.get_file_info, store
+
+        def move(self, source, target):
+            if moved and moved[-1] is not None:
+                moved.append(None)
+                raise KeyboardInterrupt("stopped")
+            self.store.move(source, target)
+            moved.append(target)
+
+    real = targets_module.open_folder
+    monkeypatch.setattr(targets_module, "open_folder", lambda path: (Stopping(real(path)[0]), real(path)[1]))
+    runs = 0
+    while True:
+        try:
+            ledger = loads.load_new_drops(spark, drops, specs(), targets, state)
+            break
+        except KeyboardInterrupt:
+            runs += 1
+    assert runs >= 3 and [r.n_discount for r in ledger.collect()] == [3] * 4
+    assert [len(targets[name].read().collect()) for name in ("discount", "pro_list", "highage")] == [12, 12, 8]
 
 
 def test_a_number_too_large_for_its_column_stops_a_load_before_it_writes(spark, scratch):

@@ -171,18 +171,18 @@ def test_incremental_load_resumes_a_stopped_batch(spark, scratch, monkeypatch):
     targets = make_targets(spark, scratch)
     state = f"{scratch}/state"
     calls = {"n": 0}
-    real_append = TableTarget.append
+    real_publish = TableTarget.publish
 
-    def stop_after_first(self, rows):
+    def stop_after_first(self, staged):
         calls["n"] += 1
         if calls["n"] == 2:
             raise KeyboardInterrupt("stopped")
-        real_append(self, rows)
+        real_publish(self, staged)
 
-    monkeypatch.setattr(TableTarget, "append", stop_after_first)
+    monkeypatch.setattr(TableTarget, "publish", stop_after_first)
     with pytest.raises(KeyboardInterrupt):
         loads.load_new_drops(spark, drops, specs(), targets, state)
-    monkeypatch.setattr(TableTarget, "append", real_append)
+    monkeypatch.setattr(TableTarget, "publish", real_publish)
     assert len(rows_of(targets["discount"])) == 3
     assert rows_of(targets["pro_list"]) == []
     ledger = loads.load_new_drops(spark, drops, specs(), targets, state)
