@@ -7,6 +7,7 @@ around them does the regex library look for the whole notice within k errors.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -28,16 +29,32 @@ PHRASES = {
 #: Notices in lower case without punctuation, and their labels.
 NOTICES = {
     "licensed under the apache license version 2 0": "apache-2.0",
+    "you may not use this file except in compliance with the license": "apache-2.0",
     "released under the mit license": "mit",
+    "licensed under the mit license": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
     "licensed under the gnu general public license": "gpl",
+    "this program is free software you can redistribute it and or modify it": "gpl",
     "licensed under the gnu lesser general public license": "lgpl",
+    "licensed under the gnu affero general public license": "agpl",
     "redistribution and use in source and binary forms": "bsd",
+    "neither the name of the copyright holder nor the names of its contributors": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
+    "made available under the terms of the eclipse public license": "epl",
+    "distributed under the boost software license": "boost",
+    "altered source versions must be plainly marked as such": "zlib",
+    "do what the fuck you want to public license": "wtfpl",
     "licensed under cc by nc": "cc-by-nc",
+    "licensed under cc by nd": "cc-by-nd",
     "licensed under cc by sa": "cc-by-sa",
     "licensed under a creative commons attribution": "cc-by",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons zero public domain dedication": "cc0",
     "this is free and unencumbered software released into the public domain": "public-domain",
+    "dedicated to the public domain": "public-domain",
 }
 
 #: One error is allowed for so many letters of a notice.
@@ -70,26 +87,24 @@ class NoticeIndex:
         self.seeds.make_automaton()
 
     def search(self, text: str) -> list[Found]:
-        """Notices in a text of words joined by single blanks, best first match
-        of each stretch; word numbers count from 0, both ends included."""
-        windows: dict[int, list[list[int]]] = {}
+        """Notices in a text of words joined by single blanks; of overlapping places
+        of one notice the best.  Word numbers count from 0, both ends included.
+
+        A notice is looked for only near where its pieces say it starts, in
+        windows of a bounded length, so the time grows in step with the text.
+        """
+        starts: dict[int, list[int]] = {}
         for last, uses in self.seeds.iter(text):
             for n, end in uses:
-                notice, _, most, _ = self.notices[n]
-                start = max(0, last + 1 - end - most)
-                stop = min(len(text), last + 1 - end + len(notice) + most)
-                mine = windows.setdefault(n, [])
-                if mine and start <= mine[-1][1]:
-                    mine[-1][0], mine[-1][1] = min(start, mine[-1][0]), max(stop, mine[-1][1])
-                else:
-                    mine.append([start, stop])
+                starts.setdefault(n, []).append(last + 1 - end)
         hits = []
-        for n, mine in windows.items():
+        for n, places in starts.items():
             notice, label, most, pattern = self.notices[n]
-            for start, stop in mine:
-                for match in _matches(pattern, text, start, stop, len(notice) - most):
-                    errors = sum(match.fuzzy_counts)
-                    hits.append((match.start(), match.end(), label, errors, 1 - errors / len(notice)))
+            matches = []
+            for first, last in _close_together(sorted(places), most):
+                if match := pattern.search(text, max(0, first - most), last + len(notice) + most):
+                    matches.append((sum(match.fuzzy_counts), match.start(), match.end()))
+            hits += [(start, end, label, errors, 1 - errors / len(notice)) for errors, start, end in _apart(matches)]
         found, at, words = [], 0, 0
         for start, end, label, errors, similarity in sorted(hits):
             words, at = words + text.count(" ", at, start), start
@@ -99,14 +114,26 @@ class NoticeIndex:
         return found
 
 
-def _matches(pattern: regex.Pattern, text: str, start: int, stop: int, shortest: int) -> Iterator[regex.Match]:
-    """The best match between two places, and those before and behind it."""
-    parts = [(start, stop)]
-    while parts:
-        start, stop = parts.pop()
-        if stop - start >= shortest and (match := pattern.search(text, start, stop)):
-            yield match
-            parts += [(start, match.start()), (match.end(), stop)]
+def _close_together(places: list[int], width: int) -> Iterator[tuple[int, int]]:
+    """The first and last of sorted places that lie within ``width`` of the first."""
+    first = last = None
+    for place in places:
+        if first is not None and place > first + width:
+            yield first, last
+            first = None
+        first, last = place if first is None else first, place
+    if first is not None:
+        yield first, last
+
+
+def _apart(matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The matches with the fewest errors, then the first, that do not overlap."""
+    chosen: list[tuple[int, int, int]] = []
+    for errors, start, end in sorted(set(matches)):
+        at = bisect(chosen, (start,))
+        if (at == 0 or chosen[at - 1][1] <= start) and (at == len(chosen) or chosen[at][0] >= end):
+            chosen.insert(at, (start, end, errors))
+    return [(errors, start, end) for start, end, errors in chosen]
 
 
 INDEX = NoticeIndex(NOTICES)
