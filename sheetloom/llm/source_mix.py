@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections import deque
 from collections.abc import Hashable
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetloom.llm.common import read_table, words_of
+from sheetloom.llm.common import read_table, stored, words_of
 
 #: Documents of one pattern and size class fall into so many hash steps.
 STEPS = 128
@@ -131,8 +132,8 @@ def mix_sources(
     ``target``.
 
     Null and empty texts have no words and are never taken.  Rows alike in id
-    and text are taken alike.  Only sums for each pattern, size class and hash
-    step reach the driver: their number depends on the sources, not the rows.
+    and text are taken alike.  One row for each pattern of sources reaches the
+    driver, for the flow; the documents of a pattern are chosen on executors.
     """
     spark = docs.sparkSession
     sized = docs.select(
@@ -141,24 +142,25 @@ def mix_sources(
     )
     size_class, step = _parts(F.col("size"))
     placed = sized.select("row", "members", "size", size_class.alias("class"), step.alias("step"))
-    sums = placed.groupBy("members", "class", "step").agg(F.sum("size").alias("words")).collect()
+    sums = stored(placed.groupBy("members", "class", "step").agg(F.sum("size").alias("words")), "step-sums")
 
-    classes: dict[tuple, dict[int, list[int]]] = {}
-    for members_, class_, step_, words in sums:
-        classes.setdefault(tuple(members_), {}).setdefault(class_, [0] * STEPS)[step_] += words
-    patterns = {p: sum(map(sum, by_class.values())) for p, by_class in sorted(classes.items(), key=str)}
+    patterns = {tuple(members_): words for members_, words in sums.groupBy("members").agg(F.sum("words")).collect()}
+    patterns = dict(sorted(patterns.items(), key=str))
     sources = sorted({s for p in patterns for s in p}, key=lambda s: (s is None, s or ""))
     sizes = [sum(size for p, size in patterns.items() if s in p) for s in sources]
     targets = share_targets(sizes, weigh(sources), total * sum(patterns.values()), copies)
     taken = route_words(patterns, dict(zip(sources, targets)), copies)
 
-    choice = [
-        (list(p), class_, whole, steps)
-        for p, by_class in classes.items()
-        for class_, (whole, steps) in choose_steps(by_class, taken[p]).items()
-    ]
+    def choose(sums: pd.DataFrame) -> pd.DataFrame:
+        classes: dict[int, list[int]] = {}
+        for class_, step_, words in zip(sums["class"], sums["step"], sums["words"]):
+            classes.setdefault(class_, [0] * STEPS)[step_] = words
+        chosen = choose_steps(classes, int(sums["take"].iloc[0]))
+        return pd.DataFrame([(sums["members"].iloc[0], class_, *how) for class_, how in chosen.items()], columns=["members", "class", "whole", "steps"])
+
     kind = placed.schema["members"].dataType.simpleString()
-    plan = spark.createDataFrame(choice, f"members {kind}, class int, whole int, steps int")
+    takes = spark.createDataFrame([(list(p), take) for p, take in taken.items()], f"members {kind}, take long")
+    plan = sums.join(takes, "members").groupBy("members").applyInPandas(choose, f"members {kind}, class int, whole int, steps int")
     # Texts without words share a size class with texts of one word.
     copied = F.when(F.col("size") > 0, F.col("whole") + (F.col("step") < F.col("steps")).cast("int")).otherwise(0)
     mixed = placed.join(plan, ["members", "class"]).select("row", "members", "size", copied.alias("copies"))

@@ -84,7 +84,8 @@ def compare_replicas(first: DataFrame, second: DataFrame) -> DataFrame:
             parents = suspects.select("file", F.col("node").alias("above"))
             sides = [side.withColumn("above", above).join(parents, ["file", "above"], "left_semi").drop("above") for side in sides]
         left, right = (side.withColumnRenamed("hash", name) for side, name in zip(sides, ("left", "right")))
-        suspects = left.join(right, ["file", "node"], "full").where(~F.col("left").eqNullSafe(F.col("right")))
+        # Stored, since the next level reads them on both sides.
+        suspects = stored(left.join(right, ["file", "node"], "full").where(~F.col("left").eqNullSafe(F.col("right"))), "suspects")
     damaged = suspects.select("file", "node")
     left, right = (
         d.withColumn("node", _node(0)).join(damaged, ["file", "node"], "left_semi").groupBy("file", "offset").agg(
