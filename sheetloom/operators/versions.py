@@ -122,21 +122,16 @@ def version_diff(bound: DataFrame, valid_drops: DataFrame, value_cols: list[str]
     ordered = with_previous(valid_drops, ["path"]).filter(F.col("prev_drop_id").isNotNull())
     pairs = ordered.select("path", "drop_id", "prev_drop_id")
     counts = bound.groupBy("drop_id", *value_cols).agg(F.count(F.lit(1)).alias("n"))
-    newer = counts.join(pairs.select("drop_id"), "drop_id").select(
-        "drop_id", *value_cols, F.col("n").alias("n_new"), F.lit(0).cast("bigint").alias("n_old")
-    )
-    older = counts.join(pairs.select(F.col("prev_drop_id").alias("drop_id"), F.col("drop_id").alias("next_id")), "drop_id").select(
-        F.col("next_id").alias("drop_id"), *value_cols, F.lit(0).cast("bigint").alias("n_new"), F.col("n").alias("n_old")
+    # A drop's rows are new in its own comparison and old in that of the next version.
+    roles = pairs.select(F.col("drop_id").alias("of"), "drop_id", F.lit(1).alias("sign")).union(
+        pairs.select(F.col("prev_drop_id"), "drop_id", F.lit(-1))
     )
+    placed = counts.withColumnRenamed("drop_id", "of").join(roles, "of")
     diffs = (
-        newer.unionByName(older)
-        .groupBy("drop_id", *value_cols)
-        .agg(F.sum("n_new").alias("n_new"), F.sum("n_old").alias("n_old"))
+        placed.groupBy("drop_id", *value_cols)
+        .agg(F.sum(F.col("n") * F.col("sign")).alias("more"))
         .groupBy("drop_id")
-        .agg(
-            F.sum(F.greatest(F.col("n_new") - F.col("n_old"), F.lit(0))).alias("n_added"),
-            F.sum(F.greatest(F.col("n_old") - F.col("n_new"), F.lit(0))).alias("n_removed"),
-        )
+        .agg(F.sum(F.greatest("more", F.lit(0))).alias("n_added"), F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("n_removed"))
     )
     return pairs.join(diffs, "drop_id", "left").select(
         "path",

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from sheetloom.operators import ranges as R
 from sheetloom.operators import validation as V
 from sheetloom.operators.specs import LoadSpec, read_specs, spec_by_sheet
+from sheetloom.sources.tables import stored
 from sheetloom.sources.workbooks import file_records, grid_rows, read_saved_scan, scan_workbooks
 
 DROP_META = ["drop_id", "path", "modified", "received_at", "length", "sender"]
@@ -44,8 +45,10 @@ class Workbooks:
     """Dropped workbooks, decoded once, with the derived views of the jobs.
 
     ``cache_ranges`` persists the range records and the status, for jobs that
-    derive several views from them; ``close`` releases them.  ``decode_tasks``
-    sets how many tasks decode.
+    derive several views from them; ``close`` releases them.  ``store_ranges``
+    writes them to the shared folder instead, for jobs that return a lazy
+    result, which nothing could release.  ``decode_tasks`` sets how many tasks
+    decode.
     """
 
     def __init__(
@@ -57,6 +60,7 @@ class Workbooks:
         all_sheets: bool = False,
         files_only: bool = False,
         decode_tasks: int | None = None,
+        store_ranges: bool = False,
     ):
         self.drops = drops
         self.specs = specs
@@ -68,6 +72,7 @@ class Workbooks:
             scan = scan_workbooks(spread_files(drops, decode_tasks), sheets=wanted, files_only=files_only)
         self.scan = scan
         self.cache_ranges = cache_ranges
+        self.store_ranges = store_ranges
 
     def close(self) -> None:
         """Release what is persisted."""
@@ -85,12 +90,15 @@ class Workbooks:
         all_sheets: bool = False,
         files_only: bool = False,
         only: tuple[str, ...] | None = None,
+        store_ranges: bool = False,
     ) -> "Workbooks":
         """Workbooks of the tables in a folder; ``only`` names the sheets a job loads."""
         drops = read_table(spark, tables_dir, "workbook_drops")
         specs = read_specs(read_table(spark, tables_dir, "load_specs"))
         specs = [s for s in specs if only is None or s.sheet in only]
-        return cls(drops, specs, cache_ranges=cache_ranges, all_sheets=all_sheets, files_only=files_only)
+        return cls(
+            drops, specs, cache_ranges=cache_ranges, all_sheets=all_sheets, files_only=files_only, store_ranges=store_ranges
+        )
 
     @classmethod
     def from_saved_scan(cls, spark: SparkSession, scan_dir: str, tables_dir: str) -> "Workbooks":
@@ -125,6 +133,8 @@ class Workbooks:
         return spec_by_sheet(self.specs, sheet)
 
     def _kept(self, view: DataFrame) -> DataFrame:
+        if self.store_ranges:
+            return stored(view, "ranges")
         return view.persist(StorageLevel.MEMORY_AND_DISK) if self.cache_ranges else view
 
     @cached_property

@@ -22,6 +22,7 @@ from sheetloom.operators import analytics as A
 from sheetloom.operators.specs import read_specs
 from sheetloom.plans import typed
 from sheetloom.plans.context import Workbooks, read_table
+from sheetloom.sources.tables import stored
 from sheetloom.sources.targets import PathTarget, target_schema_rows
 from sheetloom.sources.workbooks import public_cells
 
@@ -198,15 +199,15 @@ def _target_path(wb: Workbooks, name: str) -> str:
     return f"{wb.tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def _wb(spark: SparkSession, tables_dir: str, cache_ranges: bool = False, only: tuple[str, ...] | None = None) -> Workbooks:
-    wb = Workbooks.from_tables(spark, tables_dir, cache_ranges=cache_ranges, only=only)
+def _wb(spark: SparkSession, tables_dir: str, store_ranges: bool = False, only: tuple[str, ...] | None = None) -> Workbooks:
+    wb = Workbooks.from_tables(spark, tables_dir, store_ranges=store_ranges, only=only)
     wb.tables_dir = tables_dir
     return wb
 
 
 def version_diff(spark: SparkSession, tables_dir: str, sheet: str = "discount") -> DataFrame:
     """Rows added and removed between consecutive valid versions of each path."""
-    wb = _wb(spark, tables_dir, cache_ranges=True, only=(sheet,))
+    wb = _wb(spark, tables_dir, store_ranges=True, only=(sheet,))
     spec = wb.spec(sheet)
     bound = _valid_bound(wb, sheet)
     value_cols = [c for c in bound.columns if c not in ("drop_id", "row_idx")]
@@ -219,7 +220,7 @@ def header_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header labels that change between consecutive versions of a path."""
     wb = _wb(spark, tables_dir)
     # A few labels for each drop, read several times.
-    labels = R.header_labels(wb.grid, wb.specs).where("in_bounds").drop("in_bounds").persist()
+    labels = stored(R.header_labels(wb.grid, wb.specs).where("in_bounds").drop("in_bounds"), "header-labels")
     return VS.header_drift(labels, wb.meta)
 
 
@@ -262,7 +263,7 @@ def valid_prefix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes in a drop's discount or highage range missing from its own product list."""
-    wb = _wb(spark, tables_dir, cache_ranges=True)
+    wb = _wb(spark, tables_dir, store_ranges=True)
     clean_struct = wb.status.groupBy("drop_id").agg(F.bool_and(F.col("error").isNull()).alias("ok")).filter("ok")
     codes = None
     for sheet in ("discount", "highage"):
@@ -276,7 +277,7 @@ def product_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def discount_with_max_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each loadable discount row with the largest max_age its own workbook gives."""
-    wb = _wb(spark, tables_dir, cache_ranges=True, only=("discount", "highage"))
+    wb = _wb(spark, tables_dir, store_ranges=True, only=("discount", "highage"))
     left = _valid_bound(wb, "discount").select("drop_id", "row_idx", "prod_code", "term")
     right = _valid_bound(wb, "highage").select("drop_id", "prod_code", "term", "max_age")
     out = A.match_max(left, right, ["drop_id", "prod_code", "term"], "max_age", "max_age")
@@ -285,7 +286,7 @@ def discount_with_max_age(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every loadable product code with the first and last workbook carrying it."""
-    wb = _wb(spark, tables_dir, cache_ranges=True, only=("discount", "highage"))
+    wb = _wb(spark, tables_dir, store_ranges=True, only=("discount", "highage"))
     rows = _valid_bound(wb, "discount").select("drop_id", "prod_code").unionByName(
         _valid_bound(wb, "highage").select("drop_id", "prod_code")
     )
@@ -296,7 +297,7 @@ def product_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def range_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, nulls, distinct values, min and max of every target-bound column."""
-    wb = _wb(spark, tables_dir, cache_ranges=True)
+    wb = _wb(spark, tables_dir, store_ranges=True)
     tables = {s.target: _valid_bound(wb, s.sheet, keep=()) for s in wb.specs}
     return A.column_profile(tables)
 
@@ -310,6 +311,6 @@ def distinct_products_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile discount rate per term."""
-    wb = _wb(spark, tables_dir, cache_ranges=True, only=("discount",))
+    wb = _wb(spark, tables_dir, store_ranges=True, only=("discount",))
     rows = _valid_bound(wb, "discount", keep=())
     return A.approx_quantiles(rows, "term", "disc_rate")
