@@ -37,7 +37,9 @@ def covering_nodes(low: Column, high: Column) -> Column:
         node = lambda value, used: F.when((first <= last) & used, F.struct(level.alias("level"), value.alias("node")))
         return F.array(node(first, first.bitwiseAND(F.lit(1)) == 1), node(last, last.bitwiseAND(F.lit(1)) == 0))
 
-    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), F.lit(63)), of_level)))
+    # No node is longer than the stretch in which both ends differ.
+    longest = F.least(F.length(F.bin(low.bitwiseXOR(high))), F.lit(63))
+    return F.array_compact(F.flatten(F.transform(F.sequence(F.lit(0), longest), of_level)))
 
 
 def applying_bands(points: DataFrame, bands: DataFrame, keys: list[str], at: str) -> DataFrame:
@@ -67,6 +69,13 @@ def separate_bands(bands: DataFrame, keys: list[str]) -> DataFrame:
     """
     ends = F.array(F.col("low"), F.when(F.col("high") < HIGHEST, F.col("high") + 1))
     edges = bands.where("low <= high").select(*keys, F.explode(F.array_compact(ends)).alias("low")).distinct()
-    following = F.lead("low").over(Window.partitionBy(*keys).orderBy("low"))
-    edges = edges.withColumn("high", F.coalesce(following - 1, F.lit(HIGHEST)))
-    return edges.join(applying_bands(edges, bands, keys, "low"), [*keys, "low"])
+    order = Window.partitionBy(*keys).orderBy("low")
+    high = F.coalesce(F.lead("low").over(order) - 1, F.lit(HIGHEST))
+    edges = stored(edges.withColumns({"high": high, "place": F.row_number().over(order).cast("long")}), "band-edges")
+    # Bands are cut by the places of their ends: a key has far fewer ends than numbers.
+    first = edges.select(*keys, "low", F.col("place").alias("first"))
+    last = edges.select(*keys, "high", F.col("place").alias("last"))
+    placed = bands.join(first, [*keys, "low"]).join(last, [*keys, "high"]).select(
+        *keys, F.col("first").alias("low"), F.col("last").alias("high"), "value", "n"
+    )
+    return edges.join(applying_bands(edges, placed, keys, "place"), [*keys, "place"]).drop("place")
