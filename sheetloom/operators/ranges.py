@@ -47,10 +47,11 @@ def spec_range(ranges: DataFrame, spec: LoadSpec) -> DataFrame:
     return rows.select("drop_id", "row_idx", *vals, "bad_col", "bad_text")
 
 
-def spec_records(scan: DataFrame, specs: list[LoadSpec] | Column) -> DataFrame:
+def spec_records(scan: DataFrame, specs: list[LoadSpec] | Column, na_values: tuple[str, ...] = ()) -> DataFrame:
     """What loading needs to know of every file and range, in one pass over the scan.
 
     ``specs`` are those of all files, or a column of the scan with each file's own.
+    Cells with one of the texts ``na_values`` count as blank.
 
     There are two kinds of record.  One for each file and spec has a null
     ``row_idx``, the structural ``error`` (null when the range can be read) and
@@ -73,6 +74,8 @@ def spec_records(scan: DataFrame, specs: list[LoadSpec] | Column) -> DataFrame:
     )
     usecols = F.col("spec.usecols")
     vals = F.transform(usecols, lambda p: F.get(F.col("cells"), p))
+    if na_values:
+        vals = F.transform(vals, lambda cell: F.when(~F.coalesce(cell["text"].isin(*na_values), F.lit(False)), cell))
     with_vals = rows.select(
         "drop_id",
         "spec",

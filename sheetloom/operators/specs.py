@@ -39,14 +39,6 @@ class LoadSpec:
     def width(self) -> int:
         return len(self.usecols)
 
-    @property
-    def max_col(self) -> int:
-        return max(self.usecols)
-
-    def sheet_col(self, k: int) -> int:
-        """0-based sheet column of the k-th range position."""
-        return self.usecols[k]
-
 
 def read_specs(specs: DataFrame) -> list[LoadSpec]:
     """Specs of a load_specs-shaped table, in write order."""

@@ -48,7 +48,8 @@ class Workbooks:
     derive several views from them; ``close`` releases them.  ``store_ranges``
     writes them to the shared folder instead, for jobs that return a lazy
     result, which nothing could release.  ``decode_tasks`` sets how many tasks
-    decode.
+    decode.  ``na_values`` are texts that mean a missing value in these
+    workbooks, besides the usual ones.
     """
 
     def __init__(
@@ -61,6 +62,7 @@ class Workbooks:
         files_only: bool = False,
         decode_tasks: int | None = None,
         store_ranges: bool = False,
+        na_values: tuple[str, ...] = (),
     ):
         self.drops = drops
         self.specs = specs
@@ -73,6 +75,7 @@ class Workbooks:
         self.scan = scan
         self.cache_ranges = cache_ranges
         self.store_ranges = store_ranges
+        self.na_values = na_values
 
     def close(self) -> None:
         """Release what is persisted."""
@@ -140,7 +143,7 @@ class Workbooks:
     @cached_property
     def records(self) -> DataFrame:
         """Range rows and structural checks of every spec (see ``ranges.spec_records``)."""
-        return self._kept(R.spec_records(self.scan, self.specs))
+        return self._kept(R.spec_records(self.scan, self.specs, self.na_values))
 
     @property
     def errors(self) -> DataFrame:

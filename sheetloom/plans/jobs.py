@@ -97,12 +97,6 @@ def int_coerce(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.int_cells(wb.ranges)
 
 
-def bad_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Range rows that cannot load: leftmost bad integer cell and its text."""
-    wb = Workbooks.from_tables(spark, tables_dir)
-    return V.bad_rows(wb.ranges)
-
-
 def load_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per drop and range: data, good and bad rows, or the structural error."""
     wb = _wb(spark, tables_dir)

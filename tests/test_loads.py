@@ -190,3 +190,15 @@ def test_incremental_load_resumes_a_stopped_batch(spark, scratch, monkeypatch):
     assert len(rows_of(targets["discount"])) == 3
     assert rows_of(targets["pro_list"]) == sorted(PRO_LIST)
     assert len(rows_of(targets["highage"])) == 2
+
+
+def test_texts_that_mean_missing_can_be_added(spark):
+    def mark(sheets):
+        sheets["discount"][4][9], sheets["highage"][5][6], sheets["pro_list"][5][5] = "k. A.", -1, "n/a "
+
+    drops = drops_frame(spark, [book(mark)])
+    for na_values, missing in (((), ["A01", "n/a "]), (("k. A.", "-1", "n/a "), ["A01"])):
+        wb = Workbooks(drops, specs(), na_values=na_values)
+        names = wb.spec_rows(wb.spec("pro_list")).where("v0.text != \"O'Neil & Co\"").select("v0.text").collect()
+        assert sorted(r[0] for r in names) == missing
+        assert wb.status.where("sheet = 'highage' and valid").count() == (not na_values)
