@@ -107,10 +107,12 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     asked = usable.where("asks").groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     n, n_asked = usable.agg(F.count("*"), F.count_if("asks")).first()
     rows, columns = _blocks(n_asked, QUERIES), _blocks(n, CANDIDATES)
-    block = lambda count: F.pmod(F.xxhash64("vec_id", "embedding"), F.lit(count)).cast("int")
+    block = lambda count, *key: F.pmod(F.xxhash64(*key), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    queries = asked.withColumn("row", block(rows)).withColumn("column", every(columns))
-    candidates = usable.drop("asks").withColumn("column", block(columns)).withColumn("row", every(rows))
+    queries = asked.withColumn("row", block(rows, "vec_id")).withColumn("column", every(columns))
+    # By their place in the table, so that rows which repeat do not share a block.
+    place = F.monotonically_increasing_id()
+    candidates = usable.drop("asks").withColumn("column", block(columns, place)).withColumn("row", every(rows))
 
     def search(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
         names = ["query_id", "vec_id", "score"]
