@@ -3,49 +3,52 @@
 A drop is *late* when a drop of the same path with a strictly greater
 ``modified`` had arrived strictly before it (smaller ``received_at``); its
 ``newer_drop_id`` is the one among those with the greatest ``modified``
-(ties: smaller id).  This is the batch ``operators.versions.late_drops``,
-kept up to date by a stateful streaming operator keyed by path.
-
-State per path stays bounded by a watermark on ``received_at``:
-
-* a *summary*: the newest version among the path's drops that are behind
-  the watermark, and the latest ``received_at`` among them;
-* a *buffer*: the path's drops received within the watermark delay, with the
-  status last emitted for each.
-
-An arriving drop is compared with the summary and with the buffered drops
-received strictly before it; a buffered drop whose status changes because an
-older-arrived, newer version shows up is emitted again.  Buffered drops that
-fall behind the watermark fold into the summary.  A drop that arrives behind
-the watermark (its ``received_at`` not after the summary's) is still
-processed and emitted, with ``beyond_watermark`` set, because the summary may
-then hold drops received after it; those rows can be rechecked with the batch
-job.  Nothing is dropped.
-
-Each micro-batch's emitted rows are upserted by ``drop_id`` into a status
-table whose folder is bucketed by a hash of the path, so a batch rewrites only
-the buckets it touched and a replayed batch rewrites the same rows.
+(ties: smaller id).  This is the batch ``operators.versions.late_drops``, in the
+same two steps, so that a path with a large share of all drops is spread over
+its days:
+
+* A stateful streaming operator keyed by path and day of arrival compares a drop
+  with those that arrived earlier on its day.  A drop whose result changes,
+  because an older arrival shows up later, is emitted again.
+* Reading the result adds the newest version of all earlier days of the path, a
+  running maximum over one row for each day.
+
+State stays bounded by a watermark on ``received_at``: for each path and day it
+holds the newest version among the drops behind the watermark, and the drops
+received within the watermark delay with the result last emitted for each.  A
+drop that arrives behind the watermark is still processed and emitted, with
+``beyond_watermark`` set, because that newest version may have arrived after it
+on the same day; those rows can be rechecked with the batch job.
+
+Each micro-batch's rows are upserted by ``drop_id`` into a table stored by day of
+arrival, so a batch rewrites only the days it touched, and a replayed batch
+rewrites the same rows.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sheetloom.sources.tables import read_if_exists, replace_buckets, stored
 
-STATUS_SCHEMA = "drop_id bigint, path string, newer_drop_id bigint, lag_seconds bigint, beyond_watermark boolean"
+DAY_US = 86_400_000_000
+
+STATUS_SCHEMA = (
+    "drop_id bigint, path string, day bigint, modified_us bigint, newer_drop_id bigint, newer_modified_us bigint, "
+    "lag_seconds bigint, beyond_watermark boolean"
+)
 
 STATE_SCHEMA = (
-    "floor_us bigint, best_modified bigint, best_id bigint, "
-    "buf_received array<bigint>, buf_modified array<bigint>, buf_id array<bigint>, "
-    "buf_late array<boolean>, buf_newer array<bigint>"
+    "best_modified bigint, best_id bigint, "
+    "buf_received array<bigint>, buf_modified array<bigint>, buf_id array<bigint>, buf_newer array<bigint>"
 )
 
 
@@ -59,102 +62,83 @@ def _newer(candidate, best):
 
 
 def _track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (path,) = key
+    path, day = key
+    watermark_us = state.getCurrentWatermarkMs() * 1000
+    summary, entries = None, []
     if state.exists:
-        floor_us, best_mod, best_id, b_rec, b_mod, b_id, b_late, b_newer = state.get
-        summary = None if best_mod is None else (best_mod, best_id)
-    else:
-        floor_us, summary = None, None
-        b_rec, b_mod, b_id, b_late, b_newer = [], [], [], [], []
-
-    # Buffered drops carry their last emitted status; new drops have none.
-    entries = [
-        {"rec": r, "mod": m, "id": i, "old": (lt, nw), "new": False}
-        for r, m, i, lt, nw in zip(b_rec, b_mod, b_id, b_late, b_newer)
-    ]
+        best_modified, best_id, *buffered = state.get
+        summary = None if best_modified is None else (best_modified, best_id)
+        # Buffered drops carry the newer drop last emitted for them, if any.
+        entries = [{"rec": r, "mod": m, "id": i, "old": newer, "new": False} for r, m, i, newer in zip(*buffered)]
     for pdf in batches:
         for r, m, i in zip(pdf["received_us"], pdf["modified_us"], pdf["drop_id"]):
             entries.append({"rec": int(r), "mod": int(m), "id": int(i), "old": None, "new": True})
     entries.sort(key=lambda e: e["rec"])
 
-    out_id, out_newer, out_lag, out_beyond = [], [], [], []
-    running = summary
-    pos = 0
-    while pos < len(entries):
-        end = pos
-        while end < len(entries) and entries[end]["rec"] == entries[pos]["rec"]:
-            end += 1
-        block = entries[pos:end]
-        for e in block:
-            beyond = floor_us is not None and e["rec"] <= floor_us
-            late = running is not None and running[0] > e["mod"]
-            newer = running[1] if late else None
-            status = (late, newer if late else 0)
-            if e["new"] or status != e["old"]:
-                out_id.append(e["id"])
-                out_newer.append(newer)
+    out, running = [], summary
+    for received, arrived in groupby(entries, key=lambda e: e["rec"]):
+        together = list(arrived)
+        for e in together:
+            newer = running if running is not None and running[0] > e["mod"] else (None, None)
+            if e["new"] or newer[1] != e["old"]:
                 # Whole seconds from modified to arrival, rounded down.
-                out_lag.append((e["rec"] - e["mod"]) // 1_000_000)
-                out_beyond.append(beyond)
-            e["old"] = status
-        for e in block:
+                lag = (received - e["mod"]) // 1_000_000
+                out.append((e["id"], path, day, e["mod"], newer[1], newer[0], lag, e["new"] and received < watermark_us))
+            e["old"] = newer[1]
+        for e in together:
             running = _newer((e["mod"], e["id"]), running)
-        pos = end
 
     # Fold drops behind the watermark into the summary; keep the rest.
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    keep = []
+    keep = [e for e in entries if e["rec"] >= watermark_us]
     for e in entries:
         if e["rec"] < watermark_us:
             summary = _newer((e["mod"], e["id"]), summary)
-            floor_us = e["rec"] if floor_us is None else max(floor_us, e["rec"])
-        else:
-            keep.append(e)
-    state.update(
-        (
-            floor_us,
-            None if summary is None else summary[0],
-            None if summary is None else summary[1],
-            [e["rec"] for e in keep],
-            [e["mod"] for e in keep],
-            [e["id"] for e in keep],
-            [e["old"][0] for e in keep],
-            [e["old"][1] for e in keep],
-        )
-    )
-    if out_id:
-        yield pd.DataFrame(
-            {
-                "drop_id": pd.array(out_id, dtype="Int64"),
-                "path": [path] * len(out_id),
-                "newer_drop_id": pd.array(out_newer, dtype="Int64"),
-                "lag_seconds": pd.array(out_lag, dtype="Int64"),
-                "beyond_watermark": out_beyond,
-            }
-        )
+    state.update((*(summary or (None, None)), *([e[field] for e in keep] for field in ("rec", "mod", "id", "old"))))
+    if out:
+        names = [field.split()[0] for field in STATUS_SCHEMA.split(", ")]
+        rows = pd.DataFrame(out, columns=names)
+        yield rows.astype({name: "Int64" for name in names if name not in ("path", "beyond_watermark")})
 
 
 def late_status_updates(stream: DataFrame, delay: str) -> DataFrame:
-    """Per arriving drop (and per buffered drop whose status changed) its
-    late status, as an update-mode stream keyed by ``drop_id``."""
+    """Per arriving drop (and per buffered drop whose result changed) the newest
+    version that arrived before it on its day, as an update-mode stream."""
     # The state function travels with the task by value, so executors need
     # not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     meta = stream.select("drop_id", "path", "modified", "received_at").withWatermark("received_at", delay)
+    received = F.unix_micros("received_at")
     prepared = meta.select(
         "drop_id",
         "path",
+        F.floor(received / DAY_US).alias("day"),
         "received_at",
-        F.unix_micros("received_at").alias("received_us"),
+        received.alias("received_us"),
         F.unix_micros("modified").alias("modified_us"),
     )
-    return prepared.groupBy("path").applyInPandasWithState(
+    return prepared.groupBy("path", "day").applyInPandasWithState(
         _track, STATUS_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
     )
 
 
-def stream_late_drops(stream: DataFrame, table_path: str, checkpoint: str, delay: str = "1 day", buckets: int = 64) -> DataFrame:
-    """Keep a late-status table per drop; return the late drops when caught up.
+def late_among_days(table: DataFrame) -> DataFrame:
+    """The late drops of a status table, with versions of earlier days taken in."""
+    version = lambda modified, drop_id: F.struct(F.col(modified).alias("modified_us"), (-F.col(drop_id)).alias("neg_id"))
+    days = table.groupBy("path", "day").agg(F.max(version("modified_us", "drop_id")).alias("newest"))
+    earlier = Window.partitionBy("path").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select("path", "day", F.max("newest").over(earlier).alias("before"))
+    same_day = F.when(F.col("newer_drop_id").isNotNull(), version("newer_modified_us", "newer_drop_id"))
+    other_day = F.when(F.col("before.modified_us") > F.col("modified_us"), F.col("before"))
+    return (
+        table.join(before, ["path", "day"])
+        .withColumn("newer", F.greatest(same_day, other_day))
+        .where("newer is not null")
+        .select("drop_id", "path", (-F.col("newer.neg_id")).alias("newer_drop_id"), "lag_seconds", "beyond_watermark")
+    )
+
+
+def stream_late_drops(stream: DataFrame, table_path: str, checkpoint: str, delay: str = "1 day") -> DataFrame:
+    """Keep a status table of all drops; return the late drops when caught up.
 
     ``delay`` is the watermark delay: how much later than the latest arrival
     an older version may still arrive and be judged exactly.
@@ -164,7 +148,7 @@ def stream_late_drops(stream: DataFrame, table_path: str, checkpoint: str, delay
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Stored first: the stateful step must run once, however often its rows are used.
-        rows = stored(batch.withColumn("bucket", F.pmod(F.xxhash64("path"), F.lit(buckets)).cast("int")), "late-updates")
+        rows = stored(batch.withColumn("bucket", F.col("day")), "late-updates")
         current = read_if_exists(spark, table_path)
         if current is not None:
             touched = rows.select("bucket").distinct()
@@ -183,8 +167,4 @@ def stream_late_drops(stream: DataFrame, table_path: str, checkpoint: str, delay
     if query.exception() is not None:
         raise query.exception()
     table = read_if_exists(spark, table_path)
-    if table is None:
-        return spark.createDataFrame([], STATUS_SCHEMA)
-    return table.filter(F.col("newer_drop_id").isNotNull()).select(
-        "drop_id", "path", "newer_drop_id", "lag_seconds", "beyond_watermark"
-    )
+    return late_among_days(spark.createDataFrame([], STATUS_SCHEMA) if table is None else table)
