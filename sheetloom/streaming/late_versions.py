@@ -20,9 +20,8 @@ drop that arrives behind the watermark is still processed and emitted, with
 ``beyond_watermark`` set, because that newest version may have arrived after it
 on the same day; those rows can be rechecked with the batch job.
 
-Each micro-batch's rows are upserted by ``drop_id`` into a table stored by day of
-arrival, so a batch rewrites only the days it touched, and a replayed batch
-rewrites the same rows.
+Each micro-batch's rows are added to a log, where a replayed batch replaces its own
+rows; of a drop that was emitted again the last row counts.
 """
 
 from __future__ import annotations
@@ -37,7 +36,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from sheetloom.sources.tables import read_if_exists, replace_buckets, stored
+from sheetloom.streaming.drops_stream import log_batches, read_log
 
 DAY_US = 86_400_000_000
 
@@ -137,34 +136,13 @@ def late_among_days(table: DataFrame) -> DataFrame:
     )
 
 
-def stream_late_drops(stream: DataFrame, table_path: str, checkpoint: str, delay: str = "1 day") -> DataFrame:
-    """Keep a status table of all drops; return the late drops when caught up.
+def stream_late_drops(stream: DataFrame, log_path: str, checkpoint: str, delay: str = "1 day") -> DataFrame:
+    """Log the status of all drops; return the late drops when caught up.
 
     ``delay`` is the watermark delay: how much later than the latest arrival
     an older version may still arrive and be judged exactly.
     """
-    spark = stream.sparkSession
-    updates = late_status_updates(stream, delay)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Stored first: the stateful step must run once, however often its rows are used.
-        rows = stored(batch.withColumn("bucket", F.col("day")), "late-updates")
-        current = read_if_exists(spark, table_path)
-        if current is not None:
-            touched = rows.select("bucket").distinct()
-            kept = current.join(touched, "bucket", "left_semi").join(rows.select("drop_id"), "drop_id", "left_anti")
-            rows = kept.select(*rows.columns).unionByName(rows)
-        replace_buckets(rows, table_path)
-
-    query = (
-        updates.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    table = read_if_exists(spark, table_path)
-    return late_among_days(spark.createDataFrame([], STATUS_SCHEMA) if table is None else table)
+    log_batches(late_status_updates(stream, delay), log_path, checkpoint)
+    log = read_log(stream.sparkSession, log_path, STATUS_SCHEMA)
+    last = F.max_by(F.struct(*log.drop("batch_id").columns), "batch_id").alias("last")
+    return late_among_days(log.groupBy("drop_id").agg(last).select("last.*"))
