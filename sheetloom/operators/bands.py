@@ -55,7 +55,8 @@ def applying_bands(points: DataFrame, bands: DataFrame, keys: list[str], at: str
     nodes = stored(nodes.groupBy(*keys, "level", "node").agg(*totals), "band-nodes")
     levels = [row["level"] for row in nodes.select("level").distinct().collect()]  # 64 at most
     asked = points.select(*keys, at).distinct().withColumn("level", F.explode(F.array(*map(F.lit, levels)).cast("array<int>")))
-    met = asked.withColumn("node", _shifted(F.col(at), F.col("level"))).join(nodes, [*keys, "level", "node"])
+    # Spark takes the points for as small as they were without their levels, and would broadcast them.
+    met = asked.withColumn("node", _shifted(F.col(at), F.col("level"))).join(nodes.hint("merge"), [*keys, "level", "node"])
     return met.groupBy(*keys, at).agg(*totals)
 
 

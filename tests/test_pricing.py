@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import random
+import re
 
 import pytest
 
@@ -31,6 +32,16 @@ def held(bands, key, at):
     return sum(b[4] for b in here), min(values, default=None), max(values, default=None)
 
 
+def joins(df):
+    return set(re.findall(r"\w+Join\b", df._jdf.queryExecution().executedPlan().toString()))
+
+
+def test_points_and_bands_are_not_broadcast(spark):
+    bands = spark.createDataFrame(made_up_bands(3, 20), BANDS)
+    points = spark.createDataFrame([("a", 5), ("b", 7)], "k string, at long")
+    assert joins(applying_bands(points, bands, ["k"], "at")) == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_separate_bands_hold_what_applies(spark, seed):
     bands = made_up_bands(seed, 60)
