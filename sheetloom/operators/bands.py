@@ -76,7 +76,8 @@ def separate_bands(bands: DataFrame, keys: list[str]) -> DataFrame:
     # Bands are cut by the places of their ends: a key has far fewer ends than numbers.
     first = edges.select(*keys, "low", F.col("place").alias("first"))
     last = edges.select(*keys, "high", F.col("place").alias("last"))
-    placed = bands.join(first, [*keys, "low"]).join(last, [*keys, "high"]).select(
+    # The stored ends are small only as files, so they are not to be broadcast.
+    placed = bands.join(first.hint("merge"), [*keys, "low"]).join(last.hint("merge"), [*keys, "high"]).select(
         *keys, F.col("first").alias("low"), F.col("last").alias("high"), "value", "n"
     )
-    return edges.join(applying_bands(edges, placed, keys, "place"), [*keys, "place"]).drop("place")
+    return edges.hint("merge").join(applying_bands(edges, placed, keys, "place"), [*keys, "place"]).drop("place")

@@ -42,6 +42,10 @@ def test_points_and_bands_are_not_broadcast(spark):
     assert joins(applying_bands(points, bands, ["k"], "at")) == {"SortMergeJoin"}
 
 
+def test_ends_of_bands_are_not_broadcast(spark):
+    assert joins(separate_bands(spark.createDataFrame(made_up_bands(4, 20), BANDS), ["k"])) == {"SortMergeJoin"}
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_separate_bands_hold_what_applies(spark, seed):
     bands = made_up_bands(seed, 60)
