@@ -1,11 +1,13 @@
 import io
 import os
 import random
+import sys
 import tracemalloc
 
+import pyarrow as pa
 import pytest
 
-from sheetloom.sources import xlsx
+from sheetloom.sources import workbooks, xlsx
 from sheetloom.sources.xlsx_writer import WorkbookWriter
 from workbook_builder import build_workbook, golden_sheets
 import xlsx_oracle
@@ -158,3 +160,32 @@ def test_memory_does_not_grow_with_a_sheet(monkeypatch):
         peaks.append(tracemalloc.get_traced_memory()[1] - len(content))
         tracemalloc.stop()
     assert peaks[1] < 1.2 * peaks[0]
+
+
+def test_plain_cells_take_few_steps_each():
+    """A sheet is decoded column by column, not with many lines of Python for each cell."""
+    content = build_workbook([("s", {r: {c: r * c for c in range(10)} for r in range(500)})])
+    steps = 0
+
+    def count(frame, event, _):
+        nonlocal steps
+        steps += event == "line"
+        return count
+
+    before = sys.gettrace()
+    sys.settrace(count)
+    try:
+        ((_, _, sheet),) = xlsx.decode(content)
+    finally:
+        sys.settrace(before)
+    assert sheet.rows[499][9] == ("number", "4491", None)
+    assert steps < 5 * 5000
+
+
+def test_batches_of_wide_rows_are_cut():
+    content = build_workbook([("s", {r: {16383: r} for r in range(100)})])
+    files = pa.RecordBatch.from_pydict({"drop_id": [1], "content": [content]})
+    batches = list(workbooks._decoder(None, False)(iter([files])))
+    assert max(len(batch["cells"].flatten()) for batch in batches) <= 1 << 20
+    grid = [row for batch in batches for row in batch.select(["row_idx", "cells"]).to_pylist() if row["row_idx"] is not None]
+    assert [(row["row_idx"], row["cells"][-1]["text"], row["cells"][0]) for row in grid] == [(r, str(r), None) for r in range(100)]
