@@ -189,3 +189,14 @@ def test_batches_of_wide_rows_are_cut():
     assert max(len(batch["cells"].flatten()) for batch in batches) <= 1 << 20
     grid = [row for batch in batches for row in batch.select(["row_idx", "cells"]).to_pylist() if row["row_idx"] is not None]
     assert [(row["row_idx"], row["cells"][-1]["text"], row["cells"][0]) for row in grid] == [(r, str(r), None) for r in range(100)]
+
+
+def test_inline_texts_are_read_as_plain_cells(monkeypatch):
+    scanned, scan = [], xlsx._CellParser._scan
+    monkeypatch.setattr(xlsx._CellParser, "_scan", lambda self, text, col: scanned.append(text) or scan(self, text, col))
+    cells = '<c r="A1" t="inlineStr"><is><t>a</t></is></c><c r="B1" s="1" t="inlineStr"><is><t xml:space="preserve"> 7</t></is></c><c r="C1" t="inlineStr"><is><t></t></is></c>'
+    sheet = lambda row: xlsx.parse_sheet(f'<worksheet><sheetData><row r="1">{row}</row></sheetData></worksheet>'.encode(), [], {1}, False).rows
+    plain = {0: ("string", "a", None), 1: ("string", " 7", None), 2: ("string", "", None)}
+    assert sheet(cells) == {0: plain} and "<c " not in "".join(scanned)
+    # A value has no place in an inline text, nor has a text in a number.
+    assert sheet(cells + '<c r="D1" t="inlineStr"><v>5</v></c><c r="E1"><is><t>b</t></is></c>') == {0: plain}
