@@ -94,7 +94,7 @@ def branch_ranges(books: DataFrame, layouts: DataFrame, targets: list[str]) -> D
     decoded once whatever is made of it.
     """
     placed = books.join(layouts_in_force(layouts), "branch", "left").select(
-        F.col("book_id").alias("drop_id"), "path", "content",
+        F.col("book_id").alias("drop_id"), "path", "length", "content",
         F.array_compact(F.array(*(_spec_of(F.col("layouts"), target) for target in targets))).alias("specs"),
     )
     scan = scan_workbooks(spread_files(placed), keep=("specs",))

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from drop_tables import drops_frame, specs
+from sheetloom.plans import context
 from sheetloom.plans import partial_loads as partial
 from sheetloom.plans.context import Workbooks
 from sheetloom.sources.targets import TargetError
@@ -90,6 +91,14 @@ def test_books_load_by_the_layout_of_their_time(spark, scratch):
     }
 
 
+def test_books_are_dealt_by_their_bytes(spark, monkeypatch):
+    monkeypatch.setattr(context, "MANY_BYTES", 0)
+    monkeypatch.setattr(context, "TASK_BYTES", 1)
+    layouts = spark.createDataFrame([layout(1, "a", "discount", 0, "Rates & more", 2, 1)], LAYOUTS)
+    books = books_frame(spark, [(i, "a", 1, placed([("A", 1, 0.5, 0, 9)])) for i in range(9)])
+    assert len(partial.branch_ranges(books, layouts, ["discount"]).inputFiles()) > 1
+
+
 def test_a_layout_must_fit_its_target(spark, scratch):
     wrong = spark.createDataFrame([(*layout(1, "a", "discount", 0, "s", 0, 0)[:6], [1, 2], [1])], LAYOUTS)
     with pytest.raises(TargetError, match="layout 1"):
