@@ -162,6 +162,29 @@ def test_memory_does_not_grow_with_a_sheet(monkeypatch):
     assert peaks[1] < 1.2 * peaks[0]
 
 
+def test_a_sheet_is_never_whole_text():
+    """Of a sheet that is decoded at once only the cells are kept, not its XML as well."""
+    rows = "".join(f'<row r="{r}">' + "".join(f'<c r="{c}{r}"><v>7</v></c>' for c in "ABCDE") + "</row>" for r in range(1, 60_001))
+    part = io.BytesIO(f"<worksheet><sheetData>{rows}</sheetData></worksheet>".encode())
+    size = part.getbuffer().nbytes
+    del rows
+    tracemalloc.start()
+    data = xlsx.parse_sheet(part, [], set(), False)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert data.n_rows == 60_000 and peak < 1.5 * size
+
+
+@pytest.mark.parametrize("piece", [7, 50, 1 << 20])
+def test_sheets_end_where_their_tag_does(monkeypatch, piece):
+    monkeypatch.setattr(xlsx, "PIECE", piece)
+    rows = '<row r="1"><c r="A1"><v>1</v></c></row><!-- <row r="9"> --><row r="2"><c r="A2" t="inlineStr"><is><t>保費</t></is></c></row>'
+    decode = lambda text: xlsx.parse_sheet(text.encode("utf-8-sig"), [], set(), False).rows
+    assert decode(f"<worksheet><sheetData>{rows}</sheetData><row r='3'/></worksheet>") == {0: {0: ("number", "1", None)}, 1: {0: ("string", "保費", None)}}
+    assert decode(f"<x:worksheet><x:sheetData>{rows}</x:sheetData></x:worksheet>").keys() == {0, 1}
+    assert decode("<worksheet><sheetData/></worksheet>") == decode(f"<worksheet><sheetData>{rows}") == {}
+
+
 def test_plain_cells_take_few_steps_each():
     """A sheet is decoded column by column, not with many lines of Python for each cell."""
     content = build_workbook([("s", {r: {c: r * c for c in range(10)} for r in range(500)})])
